@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import ingest as I
 from .plans import layers as L
+from .plans import models as M
 from .plans import profiles as P
 from .plans import reports as R
 from .plans.gold import release_date_bounds as _release_date_bounds
@@ -19,7 +20,25 @@ from .plans.mart import Mart
 from .plans.refresh import Warehouse, refresh
 from .session import scratch_path
 from .sources.csv_lines import bad_rows, good_rows, parse_lines
-from .sources.tables import RawTables
+from .sources.json_records import read_json_records
+from .sources.tables import CATALOG_SCHEMA, RawTables
+from .streaming.csv_drops import sales_csv_incremental_ingest
+from .streaming.popularity import (
+    approx_daily_active_games,
+    popularity_daily_stream,
+    popularity_hot_games_window,
+    popularity_latest_stream,
+    popularity_stream_wide,
+)
+
+__all__ = [
+    "approx_daily_active_games",
+    "popularity_daily_stream",
+    "popularity_hot_games_window",
+    "popularity_latest_stream",
+    "popularity_stream_wide",
+    "sales_csv_incremental_ingest",
+]
 
 
 # ------------------------------------------------------------ sales ingestion
@@ -262,3 +281,29 @@ def approx_popularity_quantiles_by_type(spark: SparkSession, root: str) -> DataF
 
 def approx_top_games_by_records(spark: SparkSession, root: str) -> DataFrame:
     return P.approx_top_games_by_records(RawTables(spark, root).popularity_records())
+
+
+
+# ------------------------------------------------------------ models
+
+
+def sales_popularity_regression(spark: SparkSession, root: str) -> DataFrame:
+    return M.sales_popularity_regression(Mart(spark, root).gold)
+
+
+def hit_probability_model(spark: SparkSession, root: str) -> DataFrame:
+    return M.hit_probability_model(Mart(spark, root).gold)
+
+
+def title_popularity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return M.title_popularity_clusters(Mart(spark, root).gold)
+
+
+def catalog_fuzzy_match(spark: SparkSession, root: str) -> DataFrame:
+    m = Mart(spark, root)
+    return M.catalog_fuzzy_match(m.silver_sales, m.raw.catalog_records())
+
+
+def catalog_json_landing(spark: SparkSession, landed_path: str) -> DataFrame:
+    """Catalog records landed as JSON lines at ``landed_path``, under the declared schema."""
+    return read_json_records(spark, landed_path, CATALOG_SCHEMA, required=["id"])

@@ -68,7 +68,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
     def raw(name: str) -> F.Column:
-        return F.element_at(F.col("_v"), SALES_COLUMNS.index(name) + 1)
+        return F.try_element_at(F.col("_v"), F.lit(SALES_COLUMNS.index(name) + 1))
 
     def value(name: str) -> F.Column:
         v = raw(name)

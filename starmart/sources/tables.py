@@ -7,6 +7,8 @@ pruning plus filter pushdown reach the scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -96,6 +98,21 @@ class RawTables:
         return read_raw(self.spark, self.root, "popularity_types")
 
 
+def stream_reader(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None):
+    """A file-stream reader for the Parquet table at ``path`` and the path to load.
+
+    A table stored as a folder is streamed file by file. A table stored as a
+    single file is streamed from its folder, restricted to that file name.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    return reader, path
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at ``path`` with ``df``; reruns never append."""
     writer = df.write.mode("overwrite")
