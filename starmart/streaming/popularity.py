@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import utc_day
+from ..plans.profiles import approx_distinct
 from ..session import scratch_path
 from ..sources.tables import POPULARITY_SCHEMA, raw_path, stream_reader
 from .sinks import read_keyed, write_batch
@@ -110,11 +111,11 @@ def weekly_game_counts(stream: DataFrame) -> DataFrame:
     return grouped.select(F.col("w.start").alias("window_start"), "game_id", "record_count")
 
 
-def daily_active_games(stream: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct games measured per UTC day (repeats do not matter)."""
+def daily_active_games(stream: DataFrame) -> DataFrame:
+    """Sketch estimate of distinct games measured per UTC day (repeats do not matter)."""
     watermarked = stream.withWatermark("calculated_at", LATENESS)
     grouped = watermarked.groupBy(F.window("calculated_at", "1 day").alias("w")).agg(
-        F.approx_count_distinct("game_id", rsd).cast("double").alias("active_games_est")
+        approx_distinct("game_id").alias("active_games_est")
     )
     return grouped.select(utc_day(F.col("w.start")).alias("day"), "active_games_est")
 
