@@ -72,7 +72,9 @@ def value_prefix(
     aggs = [F.count(F.lit(1)).alias("cnt")]
     if weight:
         aggs.append(F.sum(F.col(weight)).alias("wsum"))
-    distinct = df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(*aggs)
+    # Distinct values are far fewer than rows; keep them so the cut job and the
+    # main plan do not both recompute the input.
+    distinct = df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(*aggs).persist()
 
     cuts = quantile_cuts(distinct, value, buckets)
     with_bucket = distinct.withColumn("_bucket", bucket_of(F.col(value), cuts))
@@ -126,8 +128,8 @@ def ntile_summary(
     ``max_value``, ``total``. Rows tied on ``value`` may straddle a tile edge;
     since they are equal, the split does not change any of these figures.
     """
-    n_rows = max(df.filter(F.col(value).isNotNull()).count(), 1)
     prefix = value_prefix(df, value, descending=descending, buckets=buckets)
+    n_rows = max(prefix.agg(F.sum("cnt")).first()[0] or 0, 1)
     first = F.col("before")
     last = F.col("before") + F.col("cnt") - 1
     spans = prefix.withColumn(
