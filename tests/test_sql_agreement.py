@@ -11,9 +11,10 @@ from .compare import diff, duckdb_rows
 from .conftest import data_root
 
 
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", sql.job_names())
-def test_job_matches_sql(spark, job):
-    root = data_root("sf0.01")
+def test_job_matches_sql(spark, job, sample):
+    root = data_root(sample)
     df = getattr(jobs, job)(spark, root)
     cols, expected = duckdb_rows(root, sql.statement(job))
     assert df.columns == cols
