@@ -19,6 +19,7 @@ from .plans.gold import release_date_bounds as _release_date_bounds
 from .plans.mart import Mart
 from .plans.refresh import Warehouse, refresh
 from .session import scratch_path
+from .sources.csv_files import read_sales_csv
 from .sources.csv_lines import bad_rows, good_rows, parse_lines
 from .sources.json_records import read_json_records
 from .sources.tables import CATALOG_SCHEMA, RawTables
@@ -307,3 +308,8 @@ def catalog_fuzzy_match(spark: SparkSession, root: str) -> DataFrame:
 def catalog_json_landing(spark: SparkSession, landed_path: str) -> DataFrame:
     """Catalog records landed as JSON lines at ``landed_path``, under the declared schema."""
     return read_json_records(spark, landed_path, CATALOG_SCHEMA, required=["id"])
+
+
+def bronze_sales_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Sales export CSV files at ``csv_path`` landed as bronze rows (missing markers as NULL)."""
+    return read_sales_csv(spark, csv_path)

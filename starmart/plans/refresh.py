@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import RawTables, create_view, overwrite_table
+from ..sources.tables import RawTables, create_view, materialize, overwrite_table
 from . import gold as G
 from . import layers as L
 from . import reports as R
@@ -29,21 +29,48 @@ REPORTED_TABLES = [
 PERFORMANCE_VIEW = "game_performance_data"
 
 
+# Layer tag and description of every table the refresh writes.
+TABLE_INFO = {
+    "bronze_sales": ("bronze", "Sales export as landed, missing markers as NULL"),
+    "silver_sales_rule_counts": ("silver", "Violations per silver sales quality rule"),
+    "sales_rejects": ("silver", "Sales rows dropped by a quality rule, with the rules they break"),
+    "silver_sales": ("silver", "Cleaned sales in units, at least one million sold, all rules passed"),
+    "bronze_catalog": ("bronze", "One catalog record per sold title with its first popularity scores"),
+    "silver_catalog": ("silver", "Cleaned catalog: UTC release date, scaled and zero-filled scores"),
+    "dim_date": ("gold", "Calendar from the earliest to the latest release date"),
+    "dim_platform": ("gold", "Platforms with category and manufacturer"),
+    "dim_genre": ("gold", "Genres"),
+    "dim_publisher": ("gold", "Publishers"),
+    "dim_game": ("gold", "Sold titles, matched in the catalog or not"),
+    "fact_game_stats": ("gold", "Sales per title and platform with catalog measures and dimension keys"),
+}
+
+
 class Warehouse:
-    """Layered Parquet tables under one folder: ``<root>/<table>``."""
+    """Layered Parquet tables under one folder: ``<root>/<table>``.
+
+    With ``database`` set, each table is also registered in the session
+    catalog as ``database.table`` with its layer (``quality``) and comment.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
+        if self.database:
+            layer, comment = TABLE_INFO.get(name, ("", name))
+            return materialize(self.spark, df, self.database, name, self.path(name), comment, {"quality": layer})
         overwrite_table(df, self.path(name))
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
+        if self.database:
+            return self.spark.table(f"`{self.database}`.`{name}`")
         return self.spark.read.parquet(self.path(name))
 
 
