@@ -313,3 +313,15 @@ def catalog_json_landing(spark: SparkSession, landed_path: str) -> DataFrame:
 def bronze_sales_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """Sales export CSV files at ``csv_path`` landed as bronze rows (missing markers as NULL)."""
     return read_sales_csv(spark, csv_path)
+
+
+genre_platform_affinity = _gold_report(R.genre_platform_affinity)
+
+
+def publisher_catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
+    m = Mart(spark, root)
+    return R.publisher_catalog_coverage(m.silver_sales, m.silver_catalog)
+
+
+def title_release_spread(spark: SparkSession, root: str) -> DataFrame:
+    return R.title_release_spread(Mart(spark, root).silver_sales)

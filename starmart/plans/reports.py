@@ -462,3 +462,54 @@ def star_integrity_check(gold: Gold) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out.select("check", F.col("violations").cast("bigint"))
+
+
+# ------------------------------------------------------------ further market views
+
+
+def genre_platform_affinity(gold: Gold) -> DataFrame:
+    """How much more (or less) of a genre's sales a platform takes than of the whole market.
+
+    ``affinity_index`` above 100 means the platform is over-represented in the
+    genre. Totals per genre, per platform and overall come from aggregates of
+    the (genre, platform) totals and are joined back by key.
+    """
+    pairs = gold.fact_with("genre", "platform").groupBy("genre_name", "platform_name").agg(
+        F.sum("global_sales").alias("pair_sales")
+    )
+    per_genre = pairs.groupBy("genre_name").agg(F.sum("pair_sales").alias("genre_sales"))
+    per_platform = pairs.groupBy("platform_name").agg(F.sum("pair_sales").alias("platform_sales"))
+    total = F.sum("platform_sales").over(Window.partitionBy())
+    # One row per platform: a small table, so the overall total is a window over it.
+    per_platform = per_platform.withColumn("all_sales", total)
+    joined = pairs.join(per_genre, "genre_name").join(per_platform, "platform_name")
+    share_in_genre = percent(F.col("pair_sales"), F.col("genre_sales"))
+    share_overall = percent(F.col("platform_sales"), F.col("all_sales"))
+    return joined.select(
+        "genre_name", "platform_name", F.col("pair_sales").alias("sales"),
+        share_in_genre.alias("share_in_genre"), share_overall.alias("share_overall"),
+        percent(share_in_genre, share_overall).alias("affinity_index"),
+    )
+
+
+def publisher_catalog_coverage(silver_sales: DataFrame, silver_catalog: DataFrame) -> DataFrame:
+    """Per publisher: sold titles, how many have an exact catalog record, and the share."""
+    titles = silver_sales.filter(F.col("publisher").isNotNull() & F.col("name").isNotNull()).select(
+        "publisher", "name").distinct()
+    matched = silver_catalog.select("name").distinct().withColumn("_matched", F.lit(1))
+    flagged = titles.join(matched, "name", "left")
+    per_pub = flagged.groupBy(F.col("publisher").alias("publisher_name")).agg(
+        F.count(F.lit(1)).alias("sold_titles"),
+        F.count("_matched").alias("matched_titles"),
+    )
+    return per_pub.withColumn("coverage_pct", percent(F.col("matched_titles"), F.col("sold_titles")))
+
+
+def title_release_spread(silver_sales: DataFrame) -> DataFrame:
+    """Per sold title: platforms released on and the years between its first and last release."""
+    return silver_sales.filter(F.col("name").isNotNull()).groupBy(F.col("name").alias("game_name")).agg(
+        F.count(F.lit(1)).alias("releases"),
+        F.countDistinct("platform").alias("platform_count"),
+        F.min("year").cast("int").alias("first_year"),
+        F.max("year").cast("int").alias("last_year"),
+    ).withColumn("year_span", F.col("last_year") - F.col("first_year"))
