@@ -27,5 +27,16 @@ def statement(job: str) -> str:
     return _read(_CHAIN).rstrip().rstrip(",") + "\n" + _read(job)
 
 
+def keyed_statement(name: str) -> str:
+    """Statement of a keyless view of a job whose own output carries open surrogate keys.
+
+    ``named/fact_by_name.sql`` is the fact with natural keys in place of
+    surrogate keys; ``named/dimension_members.sql`` lists every dimension's
+    members.
+    """
+    text = resources.files(__name__).joinpath("named", f"{name}.sql").read_text(encoding="utf-8")
+    return _read(_CHAIN).rstrip().rstrip(",") + "\n" + text
+
+
 def all_statements() -> dict[str, str]:
     return {name: statement(name) for name in job_names()}
