@@ -176,6 +176,19 @@ def popularity_wide(measurements: DataFrame, metrics: list[tuple[int, str]]) ->
     )
 
 
+def popularity_wide_for(popularity: DataFrame, best: DataFrame, metrics: list[tuple[int, str]]) -> DataFrame:
+    """:func:`popularity_wide` of the chosen records' measurements.
+
+    The pivot runs over all measurements first, so its map-side partial
+    aggregation shrinks the largest table before any shuffle, and only the
+    per-game result (one row per game) is matched against the chosen ids.
+    Keeping a game's row and aggregating its measurements commute, so the
+    result equals pivoting the matched measurements.
+    """
+    wide = popularity_wide(popularity, metrics)
+    return wide.join(best.select(F.col("id").alias("game_id")), "game_id", "left_semi")
+
+
 def bronze_catalog(best: DataFrame, wide: DataFrame, score_names: list[str]) -> DataFrame:
     """Chosen records left-joined to their scores; rating columns renamed."""
     joined = best.join(wide, best["id"] == wide["game_id"], "left")

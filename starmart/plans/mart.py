@@ -65,7 +65,7 @@ class Mart:
 
     @cached_property
     def popularity_wide(self) -> DataFrame:
-        return L.popularity_wide(self.popularity_for_titles, self.metrics)
+        return L.popularity_wide_for(self.raw.popularity_records(), self.catalog_best_record, self.metrics)
 
     @cached_property
     def bronze_catalog(self) -> DataFrame:

@@ -88,7 +88,7 @@ def refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> DataFr
     metrics = [(int(r[0]), r[1]) for r in
                L.metric_column_names(raw.popularity_records(), raw.popularity_types())
                .orderBy("popularity_type").collect()]
-    wide = L.popularity_wide(L.popularity_for_titles(raw.popularity_records(), best), metrics)
+    wide = L.popularity_wide_for(raw.popularity_records(), best, metrics)
     bronze_catalog = warehouse.write("bronze_catalog", L.bronze_catalog(best, wide, [n for _, n in metrics]))
 
     silver_candidates = L.silver_catalog_candidates(bronze_catalog)
