@@ -176,16 +176,38 @@ def popularity_wide(measurements: DataFrame, metrics: list[tuple[int, str]]) ->
     )
 
 
-def popularity_wide_for(popularity: DataFrame, best: DataFrame, metrics: list[tuple[int, str]]) -> DataFrame:
-    """:func:`popularity_wide` of the chosen records' measurements.
-
-    The pivot runs over all measurements first, so its map-side partial
-    aggregation shrinks the largest table before any shuffle, and only the
-    per-game result (one row per game) is matched against the chosen ids.
-    Keeping a game's row and aggregating its measurements commute, so the
-    result equals pivoting the matched measurements.
+def popularity_cells(popularity: DataFrame) -> DataFrame:
+    """One row per measured (game, metric): the value of its smallest-id non-NULL measurement.
+
+    ``value`` is NULL when every measurement of the cell is NULL. A single
+    aggregate with map-side combine, so the largest table is reduced to one row
+    per cell before it is shuffled; a game holding a large share of the rows
+    becomes a handful of cells.
+    """
+    first = F.min_by(F.col("value"), F.when(F.col("value").isNotNull(), F.col("id")))
+    return popularity.groupBy("game_id", "popularity_type").agg(first.alias("value"))
+
+
+def metric_names_for(type_ids: DataFrame, types: DataFrame) -> DataFrame:
+    """Score column names of the metric ids in ``type_ids`` and of every declared metric."""
+    return metric_column_names(type_ids.select("popularity_type"), types)
+
+
+def pivot_cells(cells: DataFrame, metrics: list[tuple[int, str]]) -> DataFrame:
+    """Cells to one row per game with at least one non-NULL score, one column per metric."""
+    aggs = [F.max(F.when(F.col("popularity_type") == F.lit(m), F.col("value"))).alias(n) for m, n in metrics]
+    wide = cells.filter(F.col("value").isNotNull()).groupBy("game_id").agg(*aggs)
+    return wide
+
+
+def popularity_wide_for(cells: DataFrame, best: DataFrame, metrics: list[tuple[int, str]]) -> DataFrame:
+    """Wide scores of the chosen catalog records, from the per-cell first values.
+
+    Keeping a game's row and aggregating its measurements commute, so matching
+    the small per-game result against the chosen ids equals pivoting the
+    matched measurements.
     """
-    wide = popularity_wide(popularity, metrics)
+    wide = pivot_cells(cells, metrics)
     return wide.join(best.select(F.col("id").alias("game_id")), "game_id", "left_semi")
 
 

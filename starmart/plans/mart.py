@@ -49,10 +49,16 @@ class Mart:
     def metric_column_names(self) -> DataFrame:
         return L.metric_column_names(self.raw.popularity_records(), self.raw.popularity_types())
 
+    @cached_property
+    def popularity_cells(self) -> DataFrame:
+        """First value per (game, metric); kept, since both the column list and the pivot read it."""
+        return L.popularity_cells(self.raw.popularity_records()).persist()
+
     @cached_property
     def metrics(self) -> list[tuple[int, str]]:
         """(metric id, score column) pairs in id order; bounded by the number of metric kinds."""
-        rows = self.metric_column_names.orderBy("popularity_type").collect()
+        names = L.metric_names_for(self.popularity_cells, self.raw.popularity_types())
+        rows = names.orderBy("popularity_type").collect()
         return [(int(r["popularity_type"]), r["column_name"]) for r in rows]
 
     @cached_property
@@ -65,7 +71,7 @@ class Mart:
 
     @cached_property
     def popularity_wide(self) -> DataFrame:
-        return L.popularity_wide_for(self.raw.popularity_records(), self.catalog_best_record, self.metrics)
+        return L.popularity_wide_for(self.popularity_cells, self.catalog_best_record, self.metrics)
 
     @cached_property
     def bronze_catalog(self) -> DataFrame:

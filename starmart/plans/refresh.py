@@ -85,11 +85,12 @@ def refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> DataFr
 
     catalog = raw.catalog_records()
     best = L.catalog_best_record(catalog, silver_sales)
+    cells = L.popularity_cells(raw.popularity_records()).persist()
     metrics = [(int(r[0]), r[1]) for r in
-               L.metric_column_names(raw.popularity_records(), raw.popularity_types())
-               .orderBy("popularity_type").collect()]
-    wide = L.popularity_wide_for(raw.popularity_records(), best, metrics)
+               L.metric_names_for(cells, raw.popularity_types()).orderBy("popularity_type").collect()]
+    wide = L.popularity_wide_for(cells, best, metrics)
     bronze_catalog = warehouse.write("bronze_catalog", L.bronze_catalog(best, wide, [n for _, n in metrics]))
+    cells.unpersist()
 
     silver_candidates = L.silver_catalog_candidates(bronze_catalog)
     L.CATALOG_RULES.assert_clean(silver_candidates)
