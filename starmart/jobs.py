@@ -325,3 +325,6 @@ def publisher_catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def title_release_spread(spark: SparkSession, root: str) -> DataFrame:
     return R.title_release_spread(Mart(spark, root).silver_sales)
+
+
+platform_lifecycle = _gold_report(R.platform_lifecycle)

@@ -73,6 +73,14 @@ class Warehouse:
             return self.spark.table(f"`{self.database}`.`{name}`")
         return self.spark.read.parquet(self.path(name))
 
+    def gold(self) -> G.Gold:
+        """The written star schema, for running reports over materialised tables."""
+        return G.Gold(
+            fact=self.read("fact_game_stats"), dim_game=self.read("dim_game"),
+            dim_platform=self.read("dim_platform"), dim_genre=self.read("dim_genre"),
+            dim_publisher=self.read("dim_publisher"), dim_date=self.read("dim_date"),
+        )
+
 
 def refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> DataFrame:
     """Rebuild every layer and return ``table_name, row_count`` for the written tables and view."""

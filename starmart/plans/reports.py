@@ -53,12 +53,14 @@ def game_performance_data(gold: Gold) -> DataFrame:
     """
     joined = gold.fact_with("game", "genre", "publisher", "platform", "date")
     keys = ["game_name", "genre_name", "publisher_name", "platform_name", "full_date"]
+    # One row per release group, far fewer than fact rows; kept so the bounds
+    # job and the scoring pass share one computation.
     grouped = joined.groupBy(*keys).agg(
         F.sum("global_sales").alias("total_sales"),
         F.max("rating").alias("rating"),
         F.max("want_to_play_score").alias("hype"),
         F.max("played_score").alias("engagement"),
-    )
+    ).persist()
     measures = ["total_sales", "rating", "hype", "engagement"]
     bounds = global_bounds(grouped, measures)
     norms = {m: minmax_scaled(m, bounds[m]) for m in measures}
@@ -513,3 +515,22 @@ def title_release_spread(silver_sales: DataFrame) -> DataFrame:
         F.min("year").cast("int").alias("first_year"),
         F.max("year").cast("int").alias("last_year"),
     ).withColumn("year_span", F.col("last_year") - F.col("first_year"))
+
+
+def platform_lifecycle(gold: Gold) -> DataFrame:
+    """Unit sales of each platform by years since its first catalog release year.
+
+    ``launch_year`` is the platform's earliest release year among its fact
+    rows; rows without a release date are left out (inner join to the
+    calendar). Compares platform generations on a common time axis.
+    """
+    yearly = gold.fact_with("platform", "date").groupBy("platform_name", F.col("year").alias("release_year")).agg(
+        F.count(F.lit(1)).alias("title_count"), F.sum("global_sales").alias("total_sales")
+    )
+    launch = yearly.groupBy("platform_name").agg(F.min("release_year").alias("launch_year"))
+    out = yearly.join(launch, "platform_name")
+    return out.select(
+        "platform_name", "launch_year", "release_year",
+        (F.col("release_year") - F.col("launch_year")).alias("years_since_launch"),
+        "title_count", "total_sales",
+    )

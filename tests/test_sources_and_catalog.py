@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starmart.plans import reports as R
-from starmart.plans.gold import Gold
 from starmart.plans.layers import bronze_sales
 from starmart.plans.refresh import Warehouse, refresh
 from starmart.sources.csv_files import read_sales_csv, write_sales_csv
@@ -53,8 +52,7 @@ def test_refresh_registers_tagged_tables_for_sql(spark, tmp_path):
         FROM mart_test.fact_game_stats f JOIN mart_test.dim_genre g ON f.genre_key = g.genre_key
         GROUP BY g.genre_name
     """)
-    gold = Gold(*(warehouse.read(n) for n in
-                  ["fact_game_stats", "dim_game", "dim_platform", "dim_genre", "dim_publisher", "dim_date"]))
+    gold = warehouse.gold()
     assert sorted(map(tuple, by_sql.collect())) == sorted(map(tuple, R.sales_by_genre(gold).collect()))
     register_views(spark, {"fact": gold.fact, "genre": gold.dim_genre})
     assert spark.sql("SELECT COUNT(*) FROM fact JOIN genre USING (genre_key)").first()[0] == 4
