@@ -132,6 +132,54 @@ fact AS (
 dated_fact AS (
   SELECT *, CAST(year(release_date) AS INTEGER) AS release_year FROM fact WHERE release_date IS NOT NULL
 ),
+csv_cleaned AS (
+  SELECT file_name, line_no, landed_at,
+         regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', '') AS line
+  FROM sales_csv_lines
+),
+csv_split AS (
+  SELECT file_name, line_no, landed_at, line,
+         regexp_full_match(line, '(?:"(?:[^"]|"")*"|[^,"][^,]*|)(?:,(?:"(?:[^"]|"")*"|[^,"][^,]*|))*') AS grammar_ok,
+         list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"][^,]*|)', 1),
+                        lambda f: CASE WHEN starts_with(f, '"') THEN replace(f[2:-2], '""', '"') ELSE f END) AS v
+  FROM csv_cleaned
+  WHERE line_no <> 1 AND line <> ''
+),
+csv_fields AS (
+  SELECT file_name, line_no, landed_at, line, grammar_ok AND len(v) = 11 AS shape_ok,
+         v[1] AS f_rank,
+         CASE WHEN v[2] IN ('', 'N/A') THEN NULL ELSE v[2] END AS f_name,
+         CASE WHEN v[3] IN ('', 'N/A') THEN NULL ELSE v[3] END AS f_platform,
+         CASE WHEN v[4] IN ('', 'N/A') THEN NULL ELSE v[4] END AS f_year,
+         CASE WHEN v[5] IN ('', 'N/A') THEN NULL ELSE v[5] END AS f_genre,
+         CASE WHEN v[6] IN ('', 'N/A') THEN NULL ELSE v[6] END AS f_publisher,
+         CASE WHEN v[7] IN ('', 'N/A') THEN NULL ELSE v[7] END AS f_na,
+         CASE WHEN v[8] IN ('', 'N/A') THEN NULL ELSE v[8] END AS f_eu,
+         CASE WHEN v[9] IN ('', 'N/A') THEN NULL ELSE v[9] END AS f_jp,
+         CASE WHEN v[10] IN ('', 'N/A') THEN NULL ELSE v[10] END AS f_other,
+         CASE WHEN v[11] IN ('', 'N/A') THEN NULL ELSE v[11] END AS f_global
+  FROM csv_split
+),
+csv_classified AS (
+  SELECT *,
+    CASE WHEN NOT shape_ok THEN 'field_count'
+         WHEN NOT (coalesce(regexp_full_match(f_rank, '[+-]?[0-9]+'), false) AND TRY_CAST(f_rank AS BIGINT) IS NOT NULL)
+           OR NOT coalesce(regexp_full_match(f_year, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)'), true)
+           OR NOT coalesce(regexp_full_match(f_na, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)'), true)
+           OR NOT coalesce(regexp_full_match(f_eu, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)'), true)
+           OR NOT coalesce(regexp_full_match(f_jp, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)'), true)
+           OR NOT coalesce(regexp_full_match(f_other, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)'), true)
+           OR NOT coalesce(regexp_full_match(f_global, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)'), true)
+         THEN 'bad_number' END AS reason
+  FROM csv_fields
+),
+csv_good AS (
+  SELECT file_name, line_no, landed_at, CAST(f_rank AS BIGINT) AS Rank, f_name AS Name, f_platform AS Platform,
+         CAST(f_year AS DOUBLE) AS Year, f_genre AS Genre, f_publisher AS Publisher,
+         CAST(f_na AS DOUBLE) AS NA_Sales, CAST(f_eu AS DOUBLE) AS EU_Sales, CAST(f_jp AS DOUBLE) AS JP_Sales,
+         CAST(f_other AS DOUBLE) AS Other_Sales, CAST(f_global AS DOUBLE) AS Global_Sales
+  FROM csv_classified WHERE reason IS NULL
+),
 regions(region, ord) AS (
   VALUES ('North America', 1), ('Europe', 2), ('Japan', 3), ('Other', 4)
 ),
