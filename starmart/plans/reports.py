@@ -41,6 +41,23 @@ def region_totals(df: DataFrame, groups: list[str]) -> DataFrame:
     return sums.unpivot(groups, [label for label, _ in REGIONS], "region", "region_sales")
 
 
+def region_shares(df: DataFrame, groups: list[str]) -> DataFrame:
+    """``groups..., region, region_sales, region_share``: four rows per group.
+
+    The four regional sums of a group sit in one aggregated row, so each share
+    of the four-region total is computed inside that row before it is split
+    into four; no window or second pass is needed.
+    """
+    sums = df.groupBy(*groups).agg(*[F.sum(c).alias(f"_s{i}") for i, (_, c) in enumerate(REGIONS)])
+    total = sum((F.col(f"_s{i}") for i in range(len(REGIONS))), F.lit(0))
+    rows = [
+        F.struct(F.lit(label).alias("region"), F.col(f"_s{i}").alias("region_sales"),
+                 percent(F.col(f"_s{i}"), total).alias("region_share"))
+        for i, (label, _) in enumerate(REGIONS)
+    ]
+    return sums.select(*groups, F.explode(F.array(*rows)).alias("_r")).select(*groups, "_r.*")
+
+
 # ------------------------------------------------------------ core reports
 
 
@@ -113,16 +130,8 @@ def platform_performance(gold: Gold) -> DataFrame:
 
 
 def regional_share(gold: Gold) -> DataFrame:
-    """Unit sales per region and each region's share of the four-region total.
-
-    One aggregate over the fact, then four rows; the share's denominator is a
-    window over those four rows only.
-    """
-    totals = region_totals(gold.fact, [])
-    return totals.select(
-        "region", "region_sales",
-        percent(F.col("region_sales"), F.sum("region_sales").over(Window.partitionBy())).alias("region_share"),
-    ).orderBy(F.col("region_sales").desc())
+    """Unit sales per region and each region's share of the four-region total (one aggregate)."""
+    return region_shares(gold.fact, []).orderBy(F.col("region_sales").desc())
 
 
 def publisher_performance(gold: Gold, min_titles: int = 5) -> DataFrame:
@@ -136,10 +145,7 @@ def publisher_performance(gold: Gold, min_titles: int = 5) -> DataFrame:
 
 
 def genre_region_share(gold: Gold) -> DataFrame:
-    totals = region_totals(gold.fact_with("genre"), ["genre_name"])
-    genre_total = F.sum("region_sales").over(Window.partitionBy("genre_name"))
-    return totals.select("genre_name", "region", "region_sales",
-                         percent(F.col("region_sales"), genre_total).alias("region_share"))
+    return region_shares(gold.fact_with("genre"), ["genre_name"])
 
 
 def sales_tiers(gold: Gold, low: int = MID_TIER_LOW, high: int = MID_TIER_HIGH) -> DataFrame:
@@ -183,15 +189,9 @@ def popularity_sales_correlation(gold: Gold) -> DataFrame:
 
 
 def genre_region_index(gold: Gold) -> DataFrame:
-    per_genre = region_totals(gold.fact_with("genre"), ["genre_name"])
-    market = region_totals(gold.fact, []).select("region", F.col("region_sales").alias("market_sales"))
-    market = market.select(
-        "region", percent(F.col("market_sales"), F.sum("market_sales").over(Window.partitionBy())).alias("market_share")
-    )
-    shares = per_genre.select(
-        "genre_name", "region",
-        percent(F.col("region_sales"), F.sum("region_sales").over(Window.partitionBy("genre_name"))).alias("genre_share"),
-    )
+    shares = region_shares(gold.fact_with("genre"), ["genre_name"]).select(
+        "genre_name", "region", F.col("region_share").alias("genre_share"))
+    market = region_shares(gold.fact, []).select("region", F.col("region_share").alias("market_share"))
     # ``market`` has exactly four rows.
     joined = shares.join(F.broadcast(market), "region", "inner")
     return joined.select("genre_name", "region", "genre_share", "market_share",
