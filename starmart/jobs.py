@@ -129,7 +129,7 @@ def catalog_rule_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def release_date_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return _release_date_bounds(Mart(spark, root).silver_catalog)
+    return _release_date_bounds(Mart(spark, root).gold_catalog)
 
 
 # ------------------------------------------------------------ gold
@@ -208,11 +208,11 @@ star_integrity_check = _gold_report(R.star_integrity_check)
 
 def unmatched_sales_titles(spark: SparkSession, root: str) -> DataFrame:
     m = Mart(spark, root)
-    return R.unmatched_sales_titles(m.silver_sales, m.silver_catalog)
+    return R.unmatched_sales_titles(m.silver_sales, m.gold_catalog)
 
 
 def popularity_score_normalized(spark: SparkSession, root: str) -> DataFrame:
-    return R.popularity_score_normalized(Mart(spark, root).silver_catalog)
+    return R.popularity_score_normalized(Mart(spark, root).gold_catalog)
 
 
 def popularity_type_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -320,7 +320,7 @@ genre_platform_affinity = _gold_report(R.genre_platform_affinity)
 
 def publisher_catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
     m = Mart(spark, root)
-    return R.publisher_catalog_coverage(m.silver_sales, m.silver_catalog)
+    return R.publisher_catalog_coverage(m.silver_sales, m.gold_catalog)
 
 
 def title_release_spread(spark: SparkSession, root: str) -> DataFrame:

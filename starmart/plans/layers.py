@@ -54,6 +54,8 @@ ZERO_FILLED = ["rating", "rating_count", "want_to_play_score", "played_score", "
 DROPPED_SCORES = ["visits_score", "playing_score", "negative_reviews_score", "global_top_sellers_score", "34_score"]
 # Score columns silver and gold rely on, always present (NULL when never measured).
 REQUIRED_SCORES = ["want_to_play_score", "played_score", "total_reviews_score"]
+# Score columns the gold fact reads from silver catalog.
+GOLD_SCORES = REQUIRED_SCORES
 
 
 # ---------------------------------------------------------------- sales
@@ -150,11 +152,7 @@ def metric_column_names(popularity: DataFrame, types: DataFrame) -> DataFrame:
     """
     ids = popularity.select("popularity_type").union(types.select(F.col("id").alias("popularity_type"))).distinct()
     named = ids.join(types.select(F.col("id").alias("popularity_type"), "name"), "popularity_type", "left")
-    column = F.lower(
-        F.concat(F.coalesce(F.replace(F.col("name"), F.lit(" "), F.lit("_")), F.col("popularity_type").cast("string")),
-                 F.lit("_score"))
-    )
-    return named.select("popularity_type", column.alias("column_name"))
+    return named.select("popularity_type", metric_name(F.col("popularity_type"), F.col("name")).alias("column_name"))
 
 
 def popularity_for_titles(popularity: DataFrame, best: DataFrame) -> DataFrame:
@@ -211,6 +209,28 @@ def popularity_wide_for(cells: DataFrame, best: DataFrame, metrics: list[tuple[i
     return wide.join(best.select(F.col("id").alias("game_id")), "game_id", "left_semi")
 
 
+def metric_name(type_id: F.Column, name: F.Column) -> F.Column:
+    """Score column name of a metric: its name with spaces as underscores, lower-cased, plus ``_score``."""
+    return F.lower(F.concat(F.coalesce(F.replace(name, F.lit(" "), F.lit("_")), type_id.cast("string")),
+                            F.lit("_score")))
+
+
+def popularity_wide_named(cells: DataFrame, types: DataFrame, best: DataFrame, names: list[str]) -> DataFrame:
+    """Wide scores of the chosen records for a fixed list of score columns.
+
+    Cells are labelled with their score column through the metric-type table
+    (a handful of rows that does not grow with the data, so it is broadcast),
+    which lets the column list be fixed in the plan: no job has to discover the
+    metrics first. Columns for metrics that never occur stay NULL.
+    """
+    labels = F.broadcast(types.select(F.col("id").alias("popularity_type"), F.col("name").alias("_metric")))
+    named = cells.filter(F.col("value").isNotNull()).join(labels, "popularity_type", "left").withColumn(
+        "_column", metric_name(F.col("popularity_type"), F.col("_metric")))
+    aggs = [F.max(F.when(F.col("_column") == F.lit(n), F.col("value"))).alias(n) for n in names]
+    wide = named.groupBy("game_id").agg(*aggs)
+    return wide.join(best.select(F.col("id").alias("game_id")), "game_id", "left_semi")
+
+
 def bronze_catalog(best: DataFrame, wide: DataFrame, score_names: list[str]) -> DataFrame:
     """Chosen records left-joined to their scores; rating columns renamed."""
     joined = best.join(wide, best["id"] == wide["game_id"], "left")

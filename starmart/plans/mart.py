@@ -86,10 +86,22 @@ class Mart:
         """Silver catalog rows. The fail rules are enforced where the table is written."""
         return self.silver_catalog_candidates
 
+    @cached_property
+    def gold_catalog(self) -> DataFrame:
+        """Silver catalog rows with only the scores gold reads, planned without any eager job.
+
+        Same rows and values as :attr:`silver_catalog` for those columns; the
+        score columns are fixed by name instead of discovered from the data.
+        """
+        wide = L.popularity_wide_named(
+            L.popularity_cells(self.raw.popularity_records()), self.raw.popularity_types(),
+            self.catalog_best_record, L.GOLD_SCORES)
+        return L.silver_catalog_candidates(L.bronze_catalog(self.catalog_best_record, wide, L.GOLD_SCORES))
+
     # gold
     @cached_property
     def dim_date(self) -> DataFrame:
-        return G.dim_date(self.silver_catalog)
+        return G.dim_date(self.gold_catalog)
 
     @cached_property
     def dim_platform(self) -> DataFrame:
@@ -110,7 +122,7 @@ class Mart:
     @cached_property
     def fact_game_stats(self) -> DataFrame:
         return G.fact_game_stats(
-            self.silver_sales, self.silver_catalog,
+            self.silver_sales, self.gold_catalog,
             self.dim_game, self.dim_platform, self.dim_genre, self.dim_publisher,
         )
 

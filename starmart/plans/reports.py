@@ -340,9 +340,10 @@ def release_month_seasonality(gold: Gold) -> DataFrame:
 
 
 def publisher_yearly_rank(gold: Gold) -> DataFrame:
+    # One row per year and publisher; kept because ranking reads it twice.
     totals = gold.fact_with("publisher", "date").groupBy(F.col("year").alias("release_year"), "publisher_name").agg(
         F.sum("global_sales").alias("total_sales")
-    )
+    ).persist()
     ranked = rank_desc_in_group(totals, "total_sales", ["release_year"], out="sales_rank")
     return ranked.select("release_year", "publisher_name", "total_sales", "sales_rank")
 
@@ -375,9 +376,10 @@ def sales_pareto_titles(gold: Gold, share: int = 80) -> DataFrame:
     collapsed, groups split into value ranges), and the crossing point is found
     with integer arithmetic, so no genre is sorted in one task.
     """
+    # One row per title and genre; kept because the totals and the ranking both read it.
     titles = gold.fact_with("game", "genre").groupBy("genre_name", "game_name").agg(
         F.sum("global_sales").alias("title_sales")
-    )
+    ).persist()
     genres = titles.groupBy("genre_name").agg(
         F.count(F.lit(1)).alias("game_count"), F.sum("title_sales").alias("genre_sales")
     )
