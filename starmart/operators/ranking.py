@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import reuse
+
 DEFAULT_BUCKETS = 64
 
 
@@ -74,7 +76,7 @@ def value_prefix(
         aggs.append(F.sum(F.col(weight)).alias("wsum"))
     # Distinct values are far fewer than rows; keep them so the cut job and the
     # main plan do not both recompute the input.
-    distinct = df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(*aggs).persist()
+    distinct = reuse(df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(*aggs))
 
     cuts = quantile_cuts(distinct, value, buckets)
     with_bucket = distinct.withColumn("_bucket", bucket_of(F.col(value), cuts))

@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import reuse
 from ..sources.tables import RawTables
 from . import gold as G
 from . import layers as L
@@ -52,7 +53,7 @@ class Mart:
     @cached_property
     def popularity_cells(self) -> DataFrame:
         """First value per (game, metric); kept, since both the column list and the pivot read it."""
-        return L.popularity_cells(self.raw.popularity_records()).persist()
+        return reuse(L.popularity_cells(self.raw.popularity_records()))
 
     @cached_property
     def metrics(self) -> list[tuple[int, str]]:

@@ -20,6 +20,7 @@ from ..operators.ranking import (
     rank_desc_in_group,
     value_prefix,
 )
+from ..session import reuse
 from .gold import Gold
 
 # The four world regions and the fact column holding each one's unit sales.
@@ -77,7 +78,8 @@ def game_performance_data(gold: Gold) -> DataFrame:
         F.max("rating").alias("rating"),
         F.max("want_to_play_score").alias("hype"),
         F.max("played_score").alias("engagement"),
-    ).persist()
+    )
+    grouped = reuse(grouped)
     measures = ["total_sales", "rating", "hype", "engagement"]
     bounds = global_bounds(grouped, measures)
     norms = {m: minmax_scaled(m, bounds[m]) for m in measures}
@@ -343,7 +345,8 @@ def publisher_yearly_rank(gold: Gold) -> DataFrame:
     # One row per year and publisher; kept because ranking reads it twice.
     totals = gold.fact_with("publisher", "date").groupBy(F.col("year").alias("release_year"), "publisher_name").agg(
         F.sum("global_sales").alias("total_sales")
-    ).persist()
+    )
+    totals = reuse(totals)
     ranked = rank_desc_in_group(totals, "total_sales", ["release_year"], out="sales_rank")
     return ranked.select("release_year", "publisher_name", "total_sales", "sales_rank")
 
@@ -379,7 +382,8 @@ def sales_pareto_titles(gold: Gold, share: int = 80) -> DataFrame:
     # One row per title and genre; kept because the totals and the ranking both read it.
     titles = gold.fact_with("game", "genre").groupBy("genre_name", "game_name").agg(
         F.sum("global_sales").alias("title_sales")
-    ).persist()
+    )
+    titles = reuse(titles)
     genres = titles.groupBy("genre_name").agg(
         F.count(F.lit(1)).alias("game_count"), F.sum("title_sales").alias("genre_sales")
     )

@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -62,3 +63,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def reuse(df):
+    """Compute ``df`` once into the shared checkpoint folder and return a frame reading it.
+
+    For small intermediate results (distinct values, per-group totals) that a
+    job reads more than once: later reads skip recomputing the input, lineage
+    is cut, no executor memory is held, and the files are cleaned once the
+    frame is no longer referenced.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

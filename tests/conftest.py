@@ -21,7 +21,7 @@ def spark():
         app_name="starmart-tests",
         master="local[*]",
         shuffle_partitions=8,
-        extra_conf={"spark.sql.shuffle.partitions": "8"},
+        extra_conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
