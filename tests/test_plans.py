@@ -59,6 +59,6 @@ def test_top_k_limits_each_group_before_the_shuffle(spark):
 
 
 def test_measurement_scan_reads_only_needed_columns(spark):
-    plan = physical_plan(jobs.popularity_wide(spark, data_root("sf0.001")))
+    plan = physical_plan(jobs.fact_game_stats(spark, data_root("sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "popularity_type" in line]
     assert scans and all("calculated_at" not in line for line in scans)
