@@ -75,3 +75,19 @@ def test_incremental_csv_ingest_is_exactly_once(spark, tmp_path):
     expected = sorted(tuple(r) for r in good_rows(parse_lines(lines)).collect())
     assert got == expected
     assert ingest.ingested_files().select("file_name").distinct().count() == lines.select("file_name").distinct().count()
+
+
+def test_latest_value_stream_ignores_stale_late_rows_after_restart(spark, tmp_path):
+    from starmart.streaming.popularity import stream_latest_cells
+
+    pop = spark.read.parquet(f"{data_root('sf0.001')}/popularity_records.parquet")
+    source = flatten(land_in_arrival_order(spark, pop, str(tmp_path / "landing"), 5))
+    paths = StreamPaths(checkpoint=str(tmp_path / "ckpt"), sink=str(tmp_path / "sink"))
+    stream_latest_cells(spark, source, paths, max_files_per_trigger=2)
+    got = stream_latest_cells(spark, source, paths, max_files_per_trigger=2)
+    measured = pop.filter(F.col("value").isNotNull())
+    expected = measured.groupBy("game_id", "popularity_type").agg(
+        F.max_by(F.struct("value", "calculated_at", F.col("id").alias("source_id")),
+                 F.struct("calculated_at", "id")).alias("v")
+    ).select("game_id", "popularity_type", "v.*")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
