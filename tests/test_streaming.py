@@ -91,3 +91,21 @@ def test_latest_value_stream_ignores_stale_late_rows_after_restart(spark, tmp_pa
                  F.struct("calculated_at", "id")).alias("v")
     ).select("game_id", "popularity_type", "v.*")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_hot_games_stream_matches_batch_ranking_after_restart(spark, tmp_path):
+    from pyspark.sql import Window
+
+    from starmart.streaming.popularity import stream_hot_games
+
+    pop = spark.read.parquet(f"{data_root('sf0.001')}/popularity_records.parquet")
+    source = flatten(land_in_arrival_order(spark, pop, str(tmp_path / "landing"), 4))
+    paths = StreamPaths(checkpoint=str(tmp_path / "ckpt"), sink=str(tmp_path / "sink"))
+    stream_hot_games(spark, source, paths, max_files_per_trigger=1)
+    got = stream_hot_games(spark, source, paths, max_files_per_trigger=1)
+    counts = pop.dropDuplicates(["id"]).groupBy(F.window("calculated_at", "7 days").start.alias("window_start"),
+                                                "game_id").agg(F.count(F.lit(1)).alias("record_count"))
+    order = Window.partitionBy("window_start").orderBy(F.col("record_count").desc(), F.col("game_id").asc())
+    expected = counts.withColumn("game_rank", F.row_number().over(order)).filter("game_rank <= 5").select(
+        "window_start", F.col("game_rank").cast("int"), "game_id", "record_count")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
