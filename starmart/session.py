@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,19 +43,22 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate data, named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only when
-    it is unset (a local session, a test) is a fresh local folder taken and
-    registered as the session's checkpoint directory.
+    It must be storage that every executor can reach. A folder given through
+    ``SparkContext.setCheckpointDir`` serves as well; with neither, the error
+    names the option to set.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    root = root or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="starmart-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError(
+            "This job keeps intermediate data in a shared folder: set spark.checkpoint.dir "
+            "when the session is built, or call SparkContext.setCheckpointDir"
+        )
     return root.rstrip("/")
 
 

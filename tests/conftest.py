@@ -24,9 +24,8 @@ def spark():
         extra_conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"},
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="starmart-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
+    if not session.sparkContext.getCheckpointDir():
+        folder = tempfile.mkdtemp(prefix="starmart-")
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
