@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.runs import WORDS_AND_MARKS, mix, unit_hashes
+from starmart.llm.runs import WORDS_AND_MARKS, mix, slices, unit_hashes
 
 WORD_BITS = 20
 PAIR_BITS = 18
@@ -44,10 +44,11 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, FEATURES), np.int64)
     for batch in batches:
-        buckets, owner = _features(batch.column(0))
         target = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-        counts[0] += np.bincount(buckets, minlength=FEATURES)
-        counts[1] += np.bincount(buckets[target[owner]], minlength=FEATURES)
+        for first, texts in slices(batch.column(0)):
+            buckets, owner = _features(texts)
+            counts[0] += np.bincount(buckets, minlength=FEATURES)
+            counts[1] += np.bincount(buckets[target[owner + first]], minlength=FEATURES)
     used = np.flatnonzero(counts[0])
     yield pa.RecordBatch.from_arrays(
         [pa.array(used.astype(np.int32)), pa.array(counts[0][used]), pa.array(counts[1][used])],
@@ -79,8 +80,11 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def weigh(texts: pa.Array) -> pa.Array:
-            buckets, owner = _features(texts)
-            return pa.array(np.bincount(owner, ratios.value[buckets], minlength=len(texts)).astype(np.float64))
+            weights = [np.zeros(0)]
+            for _, part in slices(texts):
+                buckets, owner = _features(part)
+                weights.append(np.bincount(owner, ratios.value[buckets], minlength=len(part)))
+            return pa.array(np.concatenate(weights))
 
         return weigh(text)
 

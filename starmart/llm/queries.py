@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import quality, simhash, source_mix
+from starmart.llm import byte_ppm, near_vectors, private_data, quality, simhash, source_mix
 from starmart.llm.bpe import Tokenizer
 from starmart.llm.content_dedup import content_groups
 from starmart.llm.shard_shuffle import record_size, shard_of, write_shards
@@ -24,6 +24,40 @@ def good_examples(spark: SparkSession, root: str) -> DataFrame:
     return _table(spark, root, "labels", "doc_id", "quality", "toxic").where("quality = 1 and toxic = 0").select("doc_id")
 
 
+def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    groups = near_vectors.near_groups(_table(spark, root, "embeddings", "vec_id", "embedding", "label"))
+    return groups.select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"),
+    )
+
+
+def private_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, places and digest of the personal data in every document."""
+    found = private_data.find_private_data(_table(spark, root, "documents", "doc_id", "text"))
+    by_format = F.filter("spans", lambda s: s["known"])
+    counts = [
+        F.size(F.filter(by_format, lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+        for i, kind in enumerate(private_data.KINDS)
+    ]
+    return found.select(
+        F.col("id").alias("doc_id"), *counts,
+        F.sha2(private_data.described(by_format), 256).alias("base_sha256"),
+        private_data.described(F.col("spans")).alias("spans"),
+    )
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document by words and by byte contexts, learnt from nine tenths of them."""
+    docs = _table(spark, root, "documents", "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return byte_ppm.score(docs, held_out).select(
+        F.col("id").alias("doc_id"), "held_out", "n_tokens", "n_known", "train_tokens",
+        F.col("word_score").alias("base_score"), "score",
+    )
+
+
 def quality_selection(spark: SparkSession, root: str) -> DataFrame:
     """Importance weight, sampling key and decision for every document."""
     docs = _table(spark, root, "documents", "doc_id", "text")
