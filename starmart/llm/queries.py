@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.llm import byte_ppm, near_vectors, private_data, quality, simhash, source_mix
 from starmart.llm.bpe import Tokenizer
 from starmart.llm.content_dedup import content_groups
+from starmart.llm.repeated_spans import remove_repeated
 from starmart.llm.shard_shuffle import record_size, shard_of, write_shards
 from starmart.session import scratch_path
 
@@ -102,6 +103,13 @@ def near_text_groups(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes removed from every document because an earlier one has them, and digest of the rest."""
+    return remove_repeated(_table(spark, root, "documents", "doc_id", "text")).select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Words that a weighted mix of sources takes of every document."""
     docs = _table(spark, root, "documents", "doc_id", "text", "source")
