@@ -98,15 +98,32 @@ class Block:
 
     def surroundings(self) -> np.ndarray:
         """A hash of the text within reach of each sampled place."""
-        word, total = _words(self.data), np.zeros(len(self.places), np.uint64)
-        for i, at in enumerate([*range(0, AROUND - 8, 8), AROUND - 8]):
-            total = mix(total + word[self.places - REACH + at] * _ODD[i + 2])
-        return total
+        return _hash_around(_words(self.data), self.places - REACH)
 
     def around(self) -> np.ndarray:
         return np.lib.stride_tricks.sliding_window_view(self.data, AROUND)[self.places - REACH]
 
 
+def _hash_around(word: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    total = np.zeros(len(starts), np.uint64)
+    for i, at in enumerate([*range(0, AROUND - 8, 8), AROUND - 8]):
+        total = mix(total + word[starts + at] * _ODD[i + 2])
+    return total
+
+
+def _short(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Part of the buckets and 32 more bits of a hash. A chance match only lets a text through."""
+    return hashes % np.uint64(parts), (hashes >> np.uint64(32)).astype(np.uint32)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True), np.uint8)
+
+
 def _binary(rows: list[np.ndarray]) -> pa.Array:
     return pa.array([r.tobytes() for r in rows], pa.binary())
 
@@ -116,17 +133,19 @@ def _list_samples(parts: int):
 
     def run(group: pa.Table) -> pa.Table:
         block = Block(group)
-        order = np.lexsort([block.ids[block.owner], block.hashes])
-        value, owner = block.hashes[order], block.ids[block.owner[order]]
+        part, value = _short(block.hashes, parts)
+        value = part << np.uint64(32) | value
+        order = np.lexsort([block.ids[block.owner], value])
+        value, owner = value[order], block.ids[block.owner[order]]
         first = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]])) if len(value) else np.zeros(0, int)
         last = np.append(first[1:], len(value)) - 1 if len(value) else first
         shared = owner[first] != owner[last]
         value = value[first]
-        part = (value % np.uint64(parts)).astype(np.int32)
-        chosen = [part == p for p in range(parts)]
+        cuts = np.searchsorted(value >> np.uint64(32), np.arange(1, parts).astype(np.uint64))
+        value, shared = np.split(value.astype(np.uint32), cuts), np.split(shared, cuts)
         return pa.table({
             "part": np.arange(parts, dtype=np.int32), "block": np.full(parts, group["block"][0].as_py(), np.int64),
-            "hashes": _binary([value[c] for c in chosen]), "shared": _binary([shared[c] for c in chosen]),
+            "hashes": _binary(value), "shared": _binary(shared),
         })
 
     return run
@@ -134,37 +153,43 @@ def _list_samples(parts: int):
 
 def _shared_samples(group: pa.Table) -> pa.Table:
     """The buckets of each block that occur in several documents."""
-    lists = [np.frombuffer(h, np.uint64) for h in group["hashes"].to_pylist()]
+    lists = [np.frombuffer(h, np.uint32) for h in group["hashes"].to_pylist()]
     flags = [np.frombuffer(s, bool) for s in group["shared"].to_pylist()]
     value, place, times = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
     often = times > 1
     often[place[np.concatenate(flags)]] = True
     keep = np.split(often[place], np.cumsum([len(x) for x in lists])[:-1])
-    return pa.table({"block": group["block"], "hashes": _binary([x[k] for x, k in zip(lists, keep)])})
+    return pa.table({
+        "part": group["part"], "block": group["block"], "hashes": _binary([x[k] for x, k in zip(lists, keep)]),
+    })
 
 
 def _surrounded(parts: int):
     """The different surroundings of shared buckets in a block, each with its smallest document."""
 
     def run(group: pa.Table, shared: pa.Table) -> pa.Table:
-        names = ["part", "block", "bucket", "text_hash", "id", "around"]
-        types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-        if not len(group) or not len(shared):
-            return pa.table([pa.array([], t) for t in types], names)
-        block = Block(group)
-        block.keep(np.isin(block.hashes, np.concatenate([np.frombuffer(h, np.uint64) for h in shared["hashes"].to_pylist()])))
-        text_hash, owner = block.surroundings(), block.ids[block.owner]
-        order = np.lexsort([owner, text_hash])
-        once = order[np.concatenate([[True], text_hash[order][1:] != text_hash[order][:-1]])] if len(order) else order
-        block.keep(once)
-        around = np.ascontiguousarray(block.around())
-        offsets = np.arange(len(once) + 1, dtype=np.int32) * AROUND
-        return pa.table([
-            pa.array((block.hashes % np.uint64(parts)).astype(np.int32)),
-            pa.array(np.full(len(once), group["block"][0].as_py(), np.int64)),
-            pa.array(block.hashes.view(np.int64)), pa.array(text_hash[once].view(np.int64)), pa.array(owner[once]),
-            pa.Array.from_buffers(pa.binary(), len(once), [None, pa.py_buffer(offsets), pa.py_buffer(around)]),
-        ], names)
+        rows = []
+        if len(group) and len(shared):
+            block = Block(group)
+            part, value = _short(block.hashes, parts)
+            known = [
+                np.frombuffer(h, np.uint32).astype(np.uint64) | np.uint64(p << 32)
+                for p, h in zip(shared["part"].to_pylist(), shared["hashes"].to_pylist())
+            ]
+            block.keep(np.isin(part << np.uint64(32) | value, np.concatenate(known)))
+            text_hash, owner = block.surroundings(), block.ids[block.owner]
+            order = np.lexsort([owner, text_hash])
+            if len(order):
+                block.keep(order[np.concatenate([[True], text_hash[order][1:] != text_hash[order][:-1]])])
+            part, owner, around = block.hashes % np.uint64(parts), block.ids[block.owner], block.around()
+            for p in np.unique(part):
+                mine = np.flatnonzero(part == p)
+                rows.append((int(p), len(mine), _pack(owner[mine]), _pack(around[mine])))
+        columns = zip(*rows) if rows else ([], [], [], [])
+        number = group["block"][0].as_py() if rows else 0
+        types = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+        part, n, ids, texts = (pa.array(c, t) for c, t in zip(columns, types))
+        return pa.table({"part": part, "block": np.full(len(rows), number, np.int64), "n": n, "ids": ids, "around": texts})
 
     return run
 
@@ -184,18 +209,31 @@ def _ranks(bucket: np.ndarray, side: np.ndarray) -> np.ndarray:
 
 def _find_earlier(group: pa.Table) -> pa.Table:
     """For each surrounding, the strings in it that also start in a smaller document, as bits by offset."""
-    group = group.take(pa.array(np.argsort(group["id"].to_numpy(), kind="stable")))
-    ids, bucket = group["id"].to_numpy(), group["bucket"].to_numpy()
-    around = np.frombuffer(b"".join(group["around"].to_pylist()), np.uint8).reshape(len(ids), AROUND)
+    sizes, blocks = group["n"].to_pylist(), group["block"].to_numpy()
+    ids = np.concatenate([_unpack(x, 8 * n).view(np.int64) for x, n in zip(group["ids"].to_pylist(), sizes)])
+    around = np.concatenate([_unpack(x, AROUND * n) for x, n in zip(group["around"].to_pylist(), sizes)]).reshape(-1, AROUND)
+    source = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(ids, kind="stable")
+    ids, around, source = ids[order], around[order], source[order]
+    word = _words(around.ravel())
+    rows = np.arange(len(ids)) * AROUND
+    text_hash = _hash_around(word, rows)
+    seed = word[rows + REACH], word[rows + REACH + 8]
+    order = np.lexsort(seed)
+    new = np.any([w[order][1:] != w[order][:-1] for w in seed], axis=0)
+    bucket = np.zeros(len(ids), np.int64)
+    bucket[order[1:]] = np.cumsum(new)
     after = _ranks(bucket, around[:, REACH + SEED_BYTES :])
     before = _ranks(bucket, around[:, REACH - 1 :: -1])
     starts = np.zeros(len(ids), np.int64)
     for offset in range(REACH + 1):
         _, first, place = np.unique(before[REACH - offset] * len(ids) + after[offset], return_index=True, return_inverse=True)
         starts |= (ids[first][place] < ids).astype(np.int64) << offset
-    found = starts != 0
+    found = [np.flatnonzero((source == i) & (starts != 0)) for i in range(len(sizes))]
     return pa.table({
-        "block": group["block"].to_numpy()[found], "text_hash": group["text_hash"].to_numpy()[found], "starts": starts[found],
+        "block": blocks, "n": np.array([len(f) for f in found], np.int64),
+        "texts": pa.array([_pack(text_hash[f]) for f in found], pa.binary()),
+        "starts": pa.array([_pack(starts[f]) for f in found], pa.binary()),
     })
 
 
@@ -210,8 +248,8 @@ def _remove(group: pa.Table, earlier: pa.Table) -> pa.Table:
     np.minimum.at(smallest, place, owner)
     starts = np.zeros(len(value), np.int64)
     if len(earlier) and len(value):
-        key = earlier["text_hash"].to_numpy().view(np.uint64)
-        starts[np.searchsorted(value, key)] = earlier["starts"].to_numpy()
+        for n, texts, bits in zip(*(earlier[c].to_pylist() for c in ("n", "texts", "starts"))):
+            starts[np.searchsorted(value, _unpack(texts, 8 * n).view(np.uint64))] = _unpack(bits, 8 * n).view(np.int64)
     # What surrounds a place in a smaller document of the block as well starts there whole.
     starts = np.where(owner > smallest[place], (1 << REACH + 1) - 1, starts[place])
     change = np.zeros(len(block.data) + 1, np.int32)
@@ -251,11 +289,11 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     by_block = lambda: blocked.groupBy("block")
 
     listed = by_block().applyInArrow(_list_samples(blocks), "part int, block long, hashes binary, shared binary")
-    shared = listed.groupBy("part").applyInArrow(_shared_samples, "block long, hashes binary")
+    shared = listed.groupBy("part").applyInArrow(_shared_samples, "part int, block long, hashes binary")
     surrounded = by_block().cogroup(shared.groupBy("block")).applyInArrow(
-        _surrounded(blocks), "part int, block long, bucket long, text_hash long, id long, around binary"
+        _surrounded(blocks), "part int, block long, n long, ids binary, around binary"
     )
-    earlier = surrounded.groupBy("part").applyInArrow(_find_earlier, "block long, text_hash long, starts long")
+    earlier = surrounded.groupBy("part").applyInArrow(_find_earlier, "block long, n long, texts binary, starts binary")
     return by_block().cogroup(earlier.groupBy("block")).applyInArrow(
         _remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
