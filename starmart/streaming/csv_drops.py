@@ -2,12 +2,12 @@
 
 Landed lines (``file_name, line_no, line, landed_at``) arrive as Parquet drops
 in a folder. A file stream picks up drops not seen before (Spark's checkpoint
-records them); each micro-batch parses its lines, skips export files already
-ingested, and writes good rows, quarantined lines and the names of the files
-it took into their own ``batch_id`` partitions. A replayed batch rewrites the
-same partitions, and the done-file check excludes the batch's own earlier
-attempt, so a stop at any point followed by a restart neither loses nor
-repeats a file. A drop is expected to carry whole export files.
+records them); each micro-batch parses its lines, skips those already ingested
+(known by file name and line number, so a file may arrive in parts), and writes
+good rows, quarantined lines and the lines it took into their own ``batch_id``
+partitions. A replayed batch rewrites the same partitions, and the check of
+earlier lines excludes the batch's own earlier attempt, so a stop at any point
+followed by a restart neither loses nor repeats a line.
 """
 
 from __future__ import annotations
@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 from ..sources.csv_lines import bad_rows, good_rows, parse_lines
 from ..sources.tables import CSV_LINES_SCHEMA, SALES_SCHEMA, raw_path, stream_reader
-from .sinks import BATCH_COLUMN, read_log, write_batch
+from .sinks import BATCH_COLUMN, read_if_written, read_log, write_batch
 
 GOOD_SCHEMA = "file_name string, line_no bigint, " + ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in SALES_SCHEMA.fields
 )
 BAD_SCHEMA = "file_name string, line_no bigint, line string, reason string"
-DONE_SCHEMA = "file_name string, landed_at timestamp"
+DONE_SCHEMA = "file_name string, line_no bigint, landed_at timestamp"
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class IngestPaths:
 
     @property
     def done(self) -> str:
-        return f"{self.root}/ingested_files"
+        return f"{self.root}/ingested_lines"
 
 
 class CsvDropIngest:
@@ -63,21 +63,16 @@ class CsvDropIngest:
         self.max_files_per_trigger = max_files_per_trigger
 
     def _done_before(self, batch_id: int) -> DataFrame:
-        done = self.spark.read.schema(f"{DONE_SCHEMA}, {BATCH_COLUMN} bigint")
-        try:
-            log = done.parquet(self.paths.done)
-        except Exception:
-            return self.spark.createDataFrame([], "file_name string")
-        return log.filter(F.col(BATCH_COLUMN) != batch_id).select("file_name").distinct()
+        done = read_if_written(self.spark, self.paths.done, DONE_SCHEMA)
+        return done.filter(F.col(BATCH_COLUMN) != batch_id).select("file_name", "line_no")
 
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
-        fresh = lines.join(self._done_before(batch_id), "file_name", "left_anti")
+        fresh = lines.join(self._done_before(batch_id), ["file_name", "line_no"], "left_anti")
         parsed = parse_lines(fresh).persist()
         try:
             write_batch(good_rows(parsed), batch_id, self.paths.bronze)
             write_batch(bad_rows(parsed), batch_id, self.paths.quarantine)
-            files = fresh.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-            write_batch(files, batch_id, self.paths.done)
+            write_batch(fresh.select("file_name", "line_no", "landed_at"), batch_id, self.paths.done)
         finally:
             parsed.unpersist()
 
@@ -99,7 +94,7 @@ class CsvDropIngest:
     def quarantined_rows(self) -> DataFrame:
         return read_log(self.spark, self.paths.quarantine, BAD_SCHEMA)
 
-    def ingested_files(self) -> DataFrame:
+    def ingested_lines(self) -> DataFrame:
         return read_log(self.spark, self.paths.done, DONE_SCHEMA)
 
 

@@ -7,13 +7,15 @@ state store, and writes changed keys to an exactly-once sink
 checkpoint resumes after the last committed batch, so nothing is lost or
 counted twice.
 
-Repeated measurement ids are dropped with watermark-bounded deduplication
-state: copies carry the same ``calculated_at``, and rows are accepted up to
-``LATENESS`` behind the latest calculation time seen.
+Counts per day or week must hold rows that arrive in any order, however late.
+These jobs keep the measurements themselves, partitioned by period, and compute
+anew only the periods that a batch touches; repeated ids are removed there,
+since copies carry the same ``calculated_at``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,9 +25,10 @@ from ..functions.columns import utc_day
 from ..plans.profiles import approx_distinct
 from ..session import scratch_path
 from ..sources.tables import POPULARITY_SCHEMA, raw_path, stream_reader
-from .sinks import read_keyed, write_batch
+from .sinks import BATCH_COLUMN, read_if_written, read_keyed, write_batch
 
-LATENESS = "60 days"
+PERIOD_SECONDS = 28 * 86400
+MEASUREMENTS = "id bigint, game_id bigint, popularity_type bigint, value double, calculated_at timestamp, period bigint"
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,10 @@ class StreamPaths:
     checkpoint: str
     sink: str
 
+    @property
+    def measurements(self) -> str:
+        return f"{self.sink}-measurements"
+
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "StreamPaths":
         root = scratch_path(spark, purpose)
@@ -47,9 +54,33 @@ def read_measurements(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def unique_measurements(stream: DataFrame) -> DataFrame:
-    """Drop repeated ids; state is kept until the watermark passes the row's time."""
-    return stream.withWatermark("calculated_at", LATENESS).dropDuplicates(["id", "calculated_at"])
+def unique_measurements(measurements: DataFrame) -> DataFrame:
+    return measurements.dropDuplicates(["id"])
+
+
+def run_by_period(stream: DataFrame, paths: StreamPaths, summarize: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep ``summarize``, a summary by day or week, up to date as measurements arrive.
+
+    Periods are four weeks long, so that they hold whole weeks in few files.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        period = F.floor(F.unix_seconds("calculated_at") / PERIOD_SECONDS).alias("period")
+        (
+            batch.select("*", period, F.lit(int(batch_id)).cast("bigint").alias(BATCH_COLUMN))
+            .repartition("period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("period", BATCH_COLUMN).parquet(paths.measurements)
+        )
+        touched = [r.period for r in batch.select(period).distinct().collect()]  # as many as there are months
+        stored = read_if_written(spark, paths.measurements, MEASUREMENTS).filter(F.col("period").isin(touched))
+        write_batch(summarize(stored), batch_id, paths.sink)
+
+    query = (
+        stream.writeStream.option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(update).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
 
 
 def run(stream: DataFrame, paths: StreamPaths, output_mode: str = "update") -> None:
@@ -89,9 +120,9 @@ def latest_value_cells(stream: DataFrame) -> DataFrame:
     )
 
 
-def daily_metric_stats(stream: DataFrame) -> DataFrame:
+def daily_metric_stats(measurements: DataFrame) -> DataFrame:
     """Per UTC day and metric: distinct measurements, valued ones, mean and max value."""
-    unique = unique_measurements(stream)
+    unique = unique_measurements(measurements)
     grouped = unique.groupBy(F.window("calculated_at", "1 day").alias("w"), "popularity_type").agg(
         F.count(F.lit(1)).alias("record_count"),
         F.count("value").alias("value_count"),
@@ -102,19 +133,18 @@ def daily_metric_stats(stream: DataFrame) -> DataFrame:
                           "value_count", "avg_value", "max_value")
 
 
-def weekly_game_counts(stream: DataFrame) -> DataFrame:
+def weekly_game_counts(measurements: DataFrame) -> DataFrame:
     """Distinct measurements per game in 7-day windows aligned to 1970-01-01 UTC."""
-    unique = unique_measurements(stream)
+    unique = unique_measurements(measurements)
     grouped = unique.groupBy(F.window("calculated_at", "7 days").alias("w"), "game_id").agg(
         F.count(F.lit(1)).alias("record_count")
     )
     return grouped.select(F.col("w.start").alias("window_start"), "game_id", "record_count")
 
 
-def daily_active_games(stream: DataFrame) -> DataFrame:
+def daily_active_games(measurements: DataFrame) -> DataFrame:
     """Sketch estimate of distinct games measured per UTC day (repeats do not matter)."""
-    watermarked = stream.withWatermark("calculated_at", LATENESS)
-    grouped = watermarked.groupBy(F.window("calculated_at", "1 day").alias("w")).agg(
+    grouped = measurements.groupBy(F.window("calculated_at", "1 day").alias("w")).agg(
         approx_distinct("game_id").alias("active_games_est")
     )
     return grouped.select(utc_day(F.col("w.start")).alias("day"), "active_games_est")
@@ -144,7 +174,7 @@ def stream_latest_cells(spark: SparkSession, source: str, paths: StreamPaths,
 
 def stream_daily_stats(spark: SparkSession, source: str, paths: StreamPaths,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    run(daily_metric_stats(read_measurements(spark, source, max_files_per_trigger)), paths)
+    run_by_period(read_measurements(spark, source, max_files_per_trigger), paths, daily_metric_stats)
     return read_keyed(spark, paths.sink, ["day", "popularity_type"],
                       "day date, popularity_type bigint, record_count bigint, value_count bigint, "
                       "avg_value double, max_value double")
@@ -153,7 +183,7 @@ def stream_daily_stats(spark: SparkSession, source: str, paths: StreamPaths,
 def stream_hot_games(spark: SparkSession, source: str, paths: StreamPaths, k: int = 5,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Top ``k`` games per weekly window from the streamed counts (a per-window limit)."""
-    run(weekly_game_counts(read_measurements(spark, source, max_files_per_trigger)), paths)
+    run_by_period(read_measurements(spark, source, max_files_per_trigger), paths, weekly_game_counts)
     counts = read_keyed(spark, paths.sink, ["window_start", "game_id"],
                         "window_start timestamp, game_id bigint, record_count bigint")
     order = Window.partitionBy("window_start").orderBy(F.col("record_count").desc(), F.col("game_id").asc())
@@ -163,7 +193,7 @@ def stream_hot_games(spark: SparkSession, source: str, paths: StreamPaths, k: in
 
 def stream_active_games(spark: SparkSession, source: str, paths: StreamPaths,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    run(daily_active_games(read_measurements(spark, source, max_files_per_trigger)), paths)
+    run_by_period(read_measurements(spark, source, max_files_per_trigger), paths, daily_active_games)
     return read_keyed(spark, paths.sink, ["day"], "day date, active_games_est double")
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,30 +32,25 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All rows written so far, without the batch column."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(f"{schema}, {BATCH_COLUMN} bigint")
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet log at ``path`` with its batch column; empty only if nothing was written yet."""
+    schema = f"{schema}, {BATCH_COLUMN} bigint"
     try:
-        return reader.parquet(path).drop(BATCH_COLUMN)
-    except Exception:
-        if schema is None:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
 
-def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows written so far, without the batch column."""
+    return read_if_written(spark, path, schema).drop(BATCH_COLUMN)
+
+
+def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
     """Current value per key: the row from the latest batch that wrote the key."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(f"{schema}, {BATCH_COLUMN} bigint")
-    try:
-        log = reader.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    log = read_if_written(spark, path, schema)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

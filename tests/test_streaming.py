@@ -21,12 +21,12 @@ def land_in_drops(spark, df, folder, key, drops):
     return folder
 
 
-def land_in_arrival_order(spark, df, folder, drops):
-    """Write ``df`` as ``drops`` Parquet files of consecutive id ranges, as measurements arrive."""
+def land_in_arrival_order(spark, df, folder, drops, newest_first=False):
+    """Write ``df`` as ``drops`` Parquet files of consecutive id ranges, oldest first unless told otherwise."""
     lo, hi = df.agg(F.min("id"), F.max("id")).first()
     width = (hi - lo) // drops + 1
     for i in range(drops):
-        part = df.filter(((F.col("id") - lo) / width).cast("int") == i)
+        part = df.filter(((F.col("id") - lo) / width).cast("int") == (drops - 1 - i if newest_first else i))
         part.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"drop={i:03d}"))
     return folder
 
@@ -74,7 +74,16 @@ def test_incremental_csv_ingest_is_exactly_once(spark, tmp_path):
     got = sorted(tuple(r) for r in ingest.bronze_rows().collect())
     expected = sorted(tuple(r) for r in good_rows(parse_lines(lines)).collect())
     assert got == expected
-    assert ingest.ingested_files().select("file_name").distinct().count() == lines.select("file_name").distinct().count()
+    assert ingest.ingested_lines().distinct().count() == lines.count()
+
+
+def test_a_file_may_arrive_in_parts(spark, tmp_path):
+    lines = spark.read.parquet(f"{data_root('sf0.001')}/sales_csv_lines.parquet")
+    source = flatten(land_in_drops(spark, lines, str(tmp_path / "landing"), F.col("line_no"), 2))
+    ingest = CsvDropIngest(spark, source, IngestPaths(str(tmp_path / "out")), max_files_per_trigger=1)
+    ingest.run()
+    expected = sorted(tuple(r) for r in good_rows(parse_lines(lines)).collect())
+    assert sorted(tuple(r) for r in ingest.bronze_rows().collect()) == expected
 
 
 def test_latest_value_stream_ignores_stale_late_rows_after_restart(spark, tmp_path):
@@ -109,3 +118,18 @@ def test_hot_games_stream_matches_batch_ranking_after_restart(spark, tmp_path):
     expected = counts.withColumn("game_rank", F.row_number().over(order)).filter("game_rank <= 5").select(
         "window_start", F.col("game_rank").cast("int"), "game_id", "record_count")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_counts_hold_every_day_when_the_newest_measurements_arrive_first(spark, tmp_path):
+    from starmart.streaming.popularity import stream_active_games, stream_hot_games
+
+    pop = spark.read.parquet(f"{data_root('sf0.001')}/popularity_records.parquet")
+    source = flatten(land_in_arrival_order(spark, pop, str(tmp_path / "landing"), 4, newest_first=True))
+    days = {r.day: r.n for r in pop.dropDuplicates(["id"]).groupBy(F.to_date("calculated_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    paths = [StreamPaths(str(tmp_path / f"ckpt{i}"), str(tmp_path / f"sink{i}")) for i in range(3)]
+    daily = stream_daily_stats(spark, source, paths[0], max_files_per_trigger=1)
+    assert {r.day: r.n for r in daily.groupBy("day").agg(F.sum("record_count").alias("n")).collect()} == days
+    assert {r.day for r in stream_active_games(spark, source, paths[1], max_files_per_trigger=1).collect()} == set(days)
+    weeks = pop.select(F.window("calculated_at", "7 days").start.alias("w")).distinct().count()
+    assert stream_hot_games(spark, source, paths[2], max_files_per_trigger=1).select("window_start").distinct().count() == weeks
