@@ -327,4 +327,5 @@ def title_release_spread(spark: SparkSession, root: str) -> DataFrame:
     return R.title_release_spread(Mart(spark, root).silver_sales)
 
 
-platform_lifecycle = _gold_report(R.platform_lifecycle)
+def platform_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return R.platform_lifecycle(Mart(spark, root).silver_sales)

@@ -516,26 +516,25 @@ def publisher_catalog_coverage(silver_sales: DataFrame, silver_catalog: DataFram
 def title_release_spread(silver_sales: DataFrame) -> DataFrame:
     """Per sold title: platforms released on and the years between its first and last release."""
     return silver_sales.filter(F.col("name").isNotNull()).groupBy(F.col("name").alias("game_name")).agg(
-        F.count(F.lit(1)).alias("releases"),
+        F.countDistinct("id").alias("releases"),
         F.countDistinct("platform").alias("platform_count"),
         F.min("year").cast("int").alias("first_year"),
         F.max("year").cast("int").alias("last_year"),
     ).withColumn("year_span", F.col("last_year") - F.col("first_year"))
 
 
-def platform_lifecycle(gold: Gold) -> DataFrame:
-    """Unit sales of each platform by years since its first catalog release year.
+def platform_lifecycle(silver_sales: DataFrame) -> DataFrame:
+    """Unit sales of each platform by years since its first release year.
 
-    ``launch_year`` is the platform's earliest release year among its fact
-    rows; rows without a release date are left out (inner join to the
-    calendar). Compares platform generations on a common time axis.
+    Years are those of the sales export, where each platform's release of a title has
+    its own; repeated export rows count once and rows without a year are left out.
     """
-    yearly = gold.fact_with("platform", "date").groupBy("platform_name", F.col("year").alias("release_year")).agg(
-        F.count(F.lit(1)).alias("title_count"), F.sum("global_sales").alias("total_sales")
-    )
-    launch = yearly.groupBy("platform_name").agg(F.min("release_year").alias("launch_year"))
-    out = yearly.join(launch, "platform_name")
-    return out.select(
+    releases = silver_sales.filter(F.col("year").isNotNull() & F.col("platform").isNotNull()).dropDuplicates(["id"])
+    yearly = releases.groupBy(
+        F.col("platform").alias("platform_name"), F.col("year").cast("int").alias("release_year")
+    ).agg(F.count(F.lit(1)).alias("title_count"), F.sum("global_sales").alias("total_sales"))
+    launch = F.min("release_year").over(Window.partitionBy("platform_name"))
+    return yearly.withColumn("launch_year", launch).select(
         "platform_name", "launch_year", "release_year",
         (F.col("release_year") - F.col("launch_year")).alias("years_since_launch"),
         "title_count", "total_sales",

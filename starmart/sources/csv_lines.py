@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from .tables import SALES_COLUMNS
 
-_FIELD = r'"(?:[^"]|"")*"|[^,"][^,]*|'
-LINE_GRAMMAR = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*\z"
+# Possessive repeats match the same fields without recursing, whatever their length.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|'
+LINE_GRAMMAR = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 FIELD_PATTERN = rf",({_FIELD})"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"

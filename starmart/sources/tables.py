@@ -115,7 +115,7 @@ def stream_reader(spark: SparkSession, path: str, schema: T.StructType, max_file
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at ``path`` with ``df``; reruns never append."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -74,3 +74,13 @@ def test_odd_lines(spark):
     df = spark.createDataFrame([(f, n, t, None) for f, n, t in lines],
                                "file_name string, line_no long, line string, landed_at timestamp")
     check(spark, df)
+
+
+def test_very_long_fields_and_lines(spark):
+    tail = ",Wii,2006,Sports,Nintendo,1,2,3,4,10"
+    made_up = ["a" * 100_000, '""' * 50_000, "plain"]
+    rows = [("f", i + 2, f'{i + 1},"{name}"{tail}', None) for i, name in enumerate(made_up)]
+    rows.append(("f", 9, "," * 50_000, None))
+    parsed = parse_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string, landed_at timestamp"))
+    assert {r.Rank: r.Name for r in good_rows(parsed).collect()} == {1: "a" * 100_000, 2: '"' * 50_000, 3: "plain"}
+    assert [(r.line_no, r.reason) for r in bad_rows(parsed).collect()] == [(9, "field_count")]

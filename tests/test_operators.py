@@ -100,3 +100,31 @@ def test_pivot_first_takes_smallest_id_non_null(spark):
     assert got[30]["a"] is None and got[30]["b"] == 0.5
     assert set(got) == {11, 30}
     assert not math.isnan(got[11]["a"])
+
+
+def test_overwrite_removes_old_partitions(spark, scratch):
+    from starmart.sources.tables import overwrite_table
+
+    frame = spark.createDataFrame([(1, "a"), (2, "b")], "x int, part string")
+    overwrite_table(frame, scratch + "/t", ["part"])
+    overwrite_table(frame.where("x = 2"), scratch + "/t", ["part"])
+    assert spark.read.parquet(scratch + "/t").count() == 1
+
+
+def test_lifecycle_uses_each_platforms_own_release_year(spark):
+    from starmart.plans.reports import platform_lifecycle
+
+    sales = spark.createDataFrame(  # a port of an old game, a repeated row, a row without a year
+        [(1, "NES", 1985.0, 10), (2, "GBA", 2004.0, 4), (3, "GBA", 2002.0, 5), (3, "GBA", 2002.0, 5), (4, "GBA", None, 9)],
+        "id bigint, platform string, year double, global_sales bigint",
+    )
+    assert sorted(map(tuple, platform_lifecycle(sales).collect())) == [
+        ("GBA", 2002, 2002, 0, 1, 5), ("GBA", 2002, 2004, 2, 1, 4), ("NES", 1985, 1985, 0, 1, 10)]
+
+
+def test_undeclared_metric_has_a_column_without_measurements(spark):
+    from starmart.plans.layers import metric_names_for
+
+    types = spark.createDataFrame([(11, "Visits")], "id bigint, name string")
+    seen = spark.createDataFrame([(11,)], "popularity_type bigint")
+    assert {r.column_name for r in metric_names_for(seen, types).collect()} == {"visits_score", "34_score"}
