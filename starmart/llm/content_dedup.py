@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 WHITESPACE = r"[\x20\x09-\x0D]+"
 RANGE_BYTES = 16 << 20
 HEAD_CHARS = 24
+#: A content is spread once it weighs more than one part in so many of the collection.
+LEAST_SHARES = 256
 
 
 def normalised(text: Column) -> Column:
@@ -44,21 +46,22 @@ def content_groups(
     weight = F.octet_length(text) + F.lit(64)
     total = docs.agg(F.sum(weight)).first()[0] or 0
     ranges = max(1, math.ceil(total / range_bytes))
+    shares = max(ranges, LEAST_SHARES)
 
     points = -F.char_length(text)
     order = F.struct(points.alias("points"), F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"))
     content = normalised(F.col(text_col))
-    # At most `ranges` contents can weigh more than an average range, so this table is
-    # small enough to broadcast whatever the corpus.
+    # At most `shares` contents can weigh more than an equal share of the collection, so
+    # this table is small enough to broadcast whatever the corpus.
     heavy = (
         docs.select(F.sha2(content, 256).alias("digest"), F.xxhash64(content).alias("hash"),
                     weight.alias("weight"), order.alias("order"))
         .groupBy("digest", "hash")
         .agg(F.sum("weight").alias("weight"), F.count("*").alias("size"), F.min("order").alias("best"))
-        .where(F.col("weight") > F.lit(total / ranges))
+        .where(F.col("weight") > F.lit(total / shares))
         .select("hash", F.col("digest").alias("heavy_digest"), F.col("size").alias("heavy_size"),
                 F.col("best").alias("heavy_best"),
-                F.ceil(F.col("weight") * 4 * ranges / F.lit(max(total, 1))).alias("slices"))
+                F.ceil(F.col("weight") * 4 * shares / F.lit(max(total, 1))).alias("slices"))
     )
     keyed = docs.select(
         F.struct("*").alias("row"), F.substring(content, 1, HEAD_CHARS).alias("head"), F.xxhash64(content).alias("hash")
