@@ -170,7 +170,7 @@ def gold_refresh(spark: SparkSession, root: str, warehouse_root: str | None = No
 
 def _gold_report(fn):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return fn(Mart(spark, root).gold)
+        return fn(Mart(spark, root).named_fact)
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
@@ -203,7 +203,11 @@ genre_yoy_growth = _gold_report(R.genre_yoy_growth)
 cumulative_platform_sales = _gold_report(R.cumulative_platform_sales)
 sales_pareto_titles = _gold_report(R.sales_pareto_titles)
 sales_rollup = _gold_report(R.sales_rollup)
-star_integrity_check = _gold_report(R.star_integrity_check)
+region_genre_trend = _gold_report(R.region_genre_trend)
+
+
+def star_integrity_check(spark: SparkSession, root: str) -> DataFrame:
+    return R.star_integrity_check(Mart(spark, root).gold)
 
 
 def unmatched_sales_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -289,15 +293,15 @@ def approx_top_games_by_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_popularity_regression(spark: SparkSession, root: str) -> DataFrame:
-    return M.sales_popularity_regression(Mart(spark, root).gold)
+    return M.sales_popularity_regression(Mart(spark, root).named_fact)
 
 
 def hit_probability_model(spark: SparkSession, root: str) -> DataFrame:
-    return M.hit_probability_model(Mart(spark, root).gold)
+    return M.hit_probability_model(Mart(spark, root).named_fact)
 
 
 def title_popularity_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return M.title_popularity_clusters(Mart(spark, root).gold)
+    return M.title_popularity_clusters(Mart(spark, root).named_fact)
 
 
 def catalog_fuzzy_match(spark: SparkSession, root: str) -> DataFrame:

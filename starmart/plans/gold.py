@@ -62,8 +62,12 @@ def dim_date(silver_catalog: DataFrame) -> DataFrame:
     days = release_date_bounds(silver_catalog).select(
         F.explode(F.sequence("min_release_date", "max_release_date", F.expr("INTERVAL 1 DAY"))).alias("full_date")
     )
-    d = F.col("full_date")
-    return days.select(
+    return days.select(*calendar_columns(F.col("full_date")))
+
+
+def calendar_columns(d: F.Column) -> list[F.Column]:
+    """The columns of the date dimension for a day."""
+    return [
         C.date_key(d).alias("date_key"),
         d.alias("full_date"),
         F.year(d).alias("year"),
@@ -74,17 +78,20 @@ def dim_date(silver_catalog: DataFrame) -> DataFrame:
         F.dayofweek(d).alias("day_of_week"),
         C.is_weekend(d).alias("is_weekend"),
         C.decade_label(F.year(d)).alias("decade"),
-    )
+    ]
 
 
 def dim_platform(silver_sales: DataFrame) -> DataFrame:
     members = keyed_members(silver_sales, "platform", "platform_key", "platform_name")
-    p = F.col("platform_name")
-    return members.select(
-        "platform_key", "platform_name",
+    return members.select("platform_key", "platform_name", *platform_classes(F.col("platform_name")))
+
+
+def platform_classes(p: F.Column) -> list[F.Column]:
+    """Category and manufacturer of a platform code."""
+    return [
         classify(p, PLATFORM_CATEGORIES).alias("platform_category"),
         classify(p, PLATFORM_MANUFACTURERS).alias("manufacturer"),
-    )
+    ]
 
 
 def dim_genre(silver_sales: DataFrame) -> DataFrame:
@@ -135,6 +142,40 @@ def fact_game_stats(
     )
 
 
+def named_fact(silver_sales: DataFrame, silver_catalog: DataFrame) -> DataFrame:
+    """The rows of :func:`fact_game_stats` with member names in place of keys.
+
+    Dimensions hold the members of these same sales rows, so joining them would only
+    drop the rows without a value. That leaves the join with the catalog.
+    """
+    members = {"name": "game_name", "platform": "platform_name", "genre": "genre_name", "publisher": "publisher_name"}
+    sales = silver_sales.dropna(subset=list(members)).select(
+        *[F.col(c).alias(n) for c, n in members.items()],
+        "na_sales", "eu_sales", "jp_sales", "other_sales", "global_sales",
+    )
+    catalog = silver_catalog.select(
+        F.col("name").alias("game_name"), "release_date", "rating", "rating_count",
+        "want_to_play_score", "played_score", "total_reviews_score",
+    )
+    return sales.join(catalog, "game_name")
+
+
+@dataclass
+class NamedFact:
+    """Offers reports what :class:`Gold` does, from a fact that carries names."""
+
+    fact: DataFrame
+
+    def fact_with(self, *dims: str) -> DataFrame:
+        """The fact with the columns of the named dimensions, apart from their keys."""
+        df = self.fact
+        if "platform" in dims:
+            df = df.select("*", *platform_classes(F.col("platform_name")))
+        if "date" in dims:
+            df = df.where("release_date IS NOT NULL").select("*", *calendar_columns(F.col("release_date")))
+        return df
+
+
 @dataclass
 class Gold:
     """The star schema of one run: fact and the five dimensions."""

@@ -117,16 +117,18 @@ def best_record_preference() -> list:
     ]
 
 
-def catalog_best_record(catalog: DataFrame, silver: DataFrame) -> DataFrame:
-    """One catalog record per sold title name.
+def best_records(catalog: DataFrame) -> DataFrame:
+    """One catalog record per name.
 
-    The choice is made per name over the whole catalog first (a map-side
-    combined aggregate, so a name with very many records costs nothing extra)
-    and only the winners are matched against the sold names.
+    The aggregate combines on the map side, so a name with very many records costs
+    nothing extra.
     """
-    named = catalog.filter(F.col("name").isNotNull())
-    best = best_per_key(named, ["name"], best_record_preference())
-    return best.join(sold_names(silver), "name", "left_semi").select(*catalog.columns)
+    return best_per_key(catalog.filter(F.col("name").isNotNull()), ["name"], best_record_preference())
+
+
+def catalog_best_record(catalog: DataFrame, silver: DataFrame) -> DataFrame:
+    """One catalog record per sold title name."""
+    return best_records(catalog).join(sold_names(silver), "name", "left_semi").select(*catalog.columns)
 
 
 def rating_coverage(matched: DataFrame, best: DataFrame) -> DataFrame:
@@ -218,8 +220,8 @@ def metric_name(type_id: F.Column, name: F.Column) -> F.Column:
                             F.lit("_score")))
 
 
-def popularity_wide_named(cells: DataFrame, types: DataFrame, best: DataFrame, names: list[str]) -> DataFrame:
-    """Wide scores of the chosen records for a fixed list of score columns.
+def popularity_wide_named(cells: DataFrame, types: DataFrame, names: list[str]) -> DataFrame:
+    """Wide scores of all measured games for a fixed list of score columns.
 
     Cells are labelled with their score column through the metric-type table
     (a handful of rows that does not grow with the data, so it is broadcast),
@@ -230,8 +232,7 @@ def popularity_wide_named(cells: DataFrame, types: DataFrame, best: DataFrame, n
     named = cells.filter(F.col("value").isNotNull()).join(labels, "popularity_type", "left").withColumn(
         "_column", metric_name(F.col("popularity_type"), F.col("_metric")))
     aggs = [F.max(F.when(F.col("_column") == F.lit(n), F.col("value"))).alias(n) for n in names]
-    wide = named.groupBy("game_id").agg(*aggs)
-    return wide.join(best.select(F.col("id").alias("game_id")), "game_id", "left_semi")
+    return named.groupBy("game_id").agg(*aggs)
 
 
 def bronze_catalog(best: DataFrame, wide: DataFrame, score_names: list[str]) -> DataFrame:
@@ -245,23 +246,23 @@ def bronze_catalog(best: DataFrame, wide: DataFrame, score_names: list[str]) ->
 
 
 def silver_catalog_candidates(bronze: DataFrame) -> DataFrame:
-    """Bronze catalog cleaned: UTC release date, scaled scores, zero-filled measures."""
-    df = bronze.toDF(*[c.lower() for c in bronze.columns])
-    renames = {"first_release_date": "release_date", "total_rating": "rating", "total_rating_count": "rating_count"}
-    df = df.withColumnsRenamed({k: v for k, v in renames.items() if k in df.columns})
-    for name in REQUIRED_SCORES:
-        if name not in df.columns:
-            df = df.withColumn(name, F.lit(None).cast("double"))
-    if "game_id" not in df.columns:
-        df = df.withColumn("game_id", F.lit(None).cast("bigint"))
-    df = df.withColumn("release_date", epoch_to_utc_date(F.col("release_date").cast("bigint")))
-    df = df.withColumns({n: (F.col(n) * F.lit(float(SCORE_SCALE))).cast("double") for n in SCALED_SCORES})
-    df = df.fillna(0, subset=ZERO_FILLED)
-    df = df.withColumn("rating_count", F.col("rating_count").cast("int"))
-    df = df.drop(*DROPPED_SCORES)
-    leading = ["id", "name", "release_date", "rating", "rating_count", "game_id",
-               "want_to_play_score", "played_score", "total_reviews_score"]
-    return df.select(*leading, *[c for c in df.columns if c not in leading])
+    """Bronze catalog cleaned: UTC release date, scaled scores, zero-filled measures.
+
+    The required scores are always present. Other scores stay as they are, apart from
+    those that silver drops.
+    """
+    def score(name: str) -> F.Column:
+        value = F.col(name) if name in bronze.columns else F.lit(None).cast("double")
+        return (value * F.lit(float(SCORE_SCALE)) if name in SCALED_SCORES else value).alias(name)
+
+    described = ["id", "name", "first_release_date", "rating", "rating_count", "game_id"]
+    others = [c for c in bronze.columns if c not in (*described, *REQUIRED_SCORES, *DROPPED_SCORES)]
+    return bronze.select(
+        "id", "name",
+        epoch_to_utc_date("first_release_date").alias("release_date"),
+        "rating", F.col("rating_count").cast("int"), "game_id",
+        *map(score, REQUIRED_SCORES), *others,
+    ).fillna(0, subset=ZERO_FILLED)
 
 
 def catalog_rule_counts(candidates: DataFrame) -> DataFrame:

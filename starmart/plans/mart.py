@@ -94,10 +94,12 @@ class Mart:
         Same rows and values as :attr:`silver_catalog` for those columns; the
         score columns are fixed by name instead of discovered from the data.
         """
+        return self._scored(self.catalog_best_record)
+
+    def _scored(self, records: DataFrame) -> DataFrame:
         wide = L.popularity_wide_named(
-            L.popularity_cells(self.raw.popularity_records()), self.raw.popularity_types(),
-            self.catalog_best_record, L.GOLD_SCORES)
-        return L.silver_catalog_candidates(L.bronze_catalog(self.catalog_best_record, wide, L.GOLD_SCORES))
+            L.popularity_cells(self.raw.popularity_records()), self.raw.popularity_types(), L.GOLD_SCORES)
+        return L.silver_catalog_candidates(L.bronze_catalog(records, wide, L.GOLD_SCORES))
 
     # gold
     @cached_property
@@ -127,6 +129,14 @@ class Mart:
             self.dim_game, self.dim_platform, self.dim_genre, self.dim_publisher,
         )
 
+    @cached_property
+    def named_fact(self) -> G.NamedFact:
+        """The fact with names in place of keys, for reports: one join, sales read once.
+
+        The join keeps sold titles only, so the catalog isn't matched with them before.
+        """
+        return G.NamedFact(G.named_fact(self.silver_sales, self._scored(L.best_records(self.raw.catalog_records()))))
+
     @cached_property
     def gold(self) -> G.Gold:
         return G.Gold(

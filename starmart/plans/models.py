@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import nfc
 from ..operators.ranking import global_bounds, minmax_scaled
-from .gold import Gold
+from .gold import Gold, NamedFact
 
 REGRESSION_TERMS = ["want_to_play_score", "played_score", "total_reviews_score", "rating"]
 HIT_THRESHOLD = 5_000_000
@@ -69,7 +69,7 @@ def least_squares(df: DataFrame, target: str, features: list[str]) -> list[tuple
     return [("intercept", b0)] + [(f, float(b)) for f, b in zip(features, beta)]
 
 
-def sales_popularity_regression(gold: Gold) -> DataFrame:
+def sales_popularity_regression(gold: Gold | NamedFact) -> DataFrame:
     """Coefficients of ln(global_sales) on the three popularity scores and the rating."""
     fact = gold.fact.withColumn("_log_sales", F.log(F.col("global_sales").cast("double")))
     coefs = least_squares(fact, "_log_sales", REGRESSION_TERMS)
@@ -77,7 +77,7 @@ def sales_popularity_regression(gold: Gold) -> DataFrame:
     return gold.fact.sparkSession.createDataFrame(clean, "term string, coefficient double")
 
 
-def hit_training_rows(gold: Gold) -> DataFrame:
+def hit_training_rows(gold: Gold | NamedFact) -> DataFrame:
     """One row per fact row: title, platform, hype, rating and whether it sold over five million."""
     rows = gold.fact_with("game", "platform")
     return rows.select(
@@ -102,7 +102,7 @@ def with_model_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("log_hype", F.log1p(F.greatest(F.col("hype"), F.lit(0.0))))
 
 
-def hit_probability_model(gold: Gold, seed: int = 7) -> DataFrame:
+def hit_probability_model(gold: Gold | NamedFact, seed: int = 7) -> DataFrame:
     """Probability that each title release sells over five million units.
 
     Trained on all releases; ``probability`` is the model's estimate and
@@ -121,7 +121,7 @@ def hit_probability_model(gold: Gold, seed: int = 7) -> DataFrame:
 SEGMENT_FEATURES = ["sales_score", "quality_score", "hype_score", "engagement_score"]
 
 
-def title_features(gold: Gold) -> DataFrame:
+def title_features(gold: Gold | NamedFact) -> DataFrame:
     """Per title: 0-100 scores of total sales, best rating, hype and engagement across all titles."""
     per_title = gold.fact_with("game").groupBy("game_name").agg(
         F.sum("global_sales").alias("sales"), F.max("rating").alias("quality"),
@@ -135,7 +135,7 @@ def title_features(gold: Gold) -> DataFrame:
     )
 
 
-def title_popularity_clusters(gold: Gold, k: int = 4, seed: int = 11) -> DataFrame:
+def title_popularity_clusters(gold: Gold | NamedFact, k: int = 4, seed: int = 11) -> DataFrame:
     """K-means segments of titles on their normalised sales, quality, hype and engagement."""
     features = title_features(gold)
     assembled = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="features").transform(features)
@@ -152,46 +152,73 @@ def loose_key(c: F.Column) -> F.Column:
     return F.regexp_replace(F.lower(nfc(c)), r"[^\p{L}\p{N}]", "")
 
 
-def deletion_variants(key: F.Column) -> F.Column:
-    """The key itself and every string made by deleting one of its characters."""
-    dels = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(key), F.lit(1))),
-        lambda i: F.concat(F.substring(key, F.lit(1), i - 1), F.substring(key, i + 1, F.length(key))),
+#: Roman numerals of 1 to 20, in order.
+ROMAN = ["i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix", "x",
+         "xi", "xii", "xiii", "xiv", "xv", "xvi", "xvii", "xviii", "xix", "xx"]
+
+
+def title_numbers(c: F.Column) -> F.Column:
+    """Numbers in a title in order, with words that are Roman numerals as digits."""
+    numerals = F.array(*map(F.lit, ROMAN))
+    words = F.transform(
+        F.split(F.lower(nfc(c)), r"[^\p{L}\p{N}]+"),
+        lambda w: F.when(F.array_contains(numerals, w), F.array_position(numerals, w).cast("string")).otherwise(w),
     )
-    return F.array_distinct(F.concat(F.array(key), dels))
+    return F.regexp_extract_all(F.array_join(words, " "), F.lit(r"\p{N}+"), F.lit(0))
+
 
+def edit_pieces(key: F.Column) -> F.Column:
+    """Strings of which any two keys that differ by one edit share at least one.
 
-def catalog_fuzzy_match(silver_sales: DataFrame, catalog: DataFrame, min_length: int = 4) -> DataFrame:
+    The shorter key is cut into four parts. An edit leaves what stands before and after
+    one of them unchanged, counted from the start and from the end, so each string is a
+    key without one part. The lengths of both keys decide the cuts; they are part of the
+    string, once for each length that the other key can have.
+    """
+    size = F.length(key)
+    pieces = []
+    for shorter, longer in ((size - 1, size), (size, size), (size, size + 1)):
+        for part in range(4):
+            before = F.floor(shorter * part / 4).cast("int")
+            after = (shorter - F.floor(shorter * (part + 1) / 4)).cast("int")
+            pieces.append(F.concat_ws(
+                "|", shorter, longer, F.lit(part), F.substring(key, F.lit(1), before),
+                F.substring(key, size - after + 1, after),
+            ))
+    return F.array(*pieces)
+
+
+def catalog_fuzzy_match(silver_sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Link sold titles without an exact catalog name to catalog names that are almost equal.
 
-    Two names link when their loose keys (lower-case letters and digits) are
-    equal, or differ by one inserted, deleted or replaced character and are at
-    least ``min_length`` long. Candidate pairs come from an equi-join on the
-    keys' one-deletion variants, which is exact for edit distance one.
+    Two names link when their loose keys (lower-case letters and digits) are equal, or
+    when one inserted, deleted or replaced character, at most a fifth of the longer key,
+    tells them apart and both name the same numbers: sequels differ in a number, typos
+    don't. Candidate pairs come from an equi-join on :func:`edit_pieces`.
     Returns ``sales_name, catalog_name, record_count`` (distinct catalog ids
     with that name) and ``match_kind`` (``normalized`` or ``edit``).
     """
-    catalog_names = catalog.select("name").filter(F.col("name").isNotNull()).distinct()
+    named = catalog.filter(F.col("name").isNotNull())
+    catalog_names = named.groupBy("name").agg(F.countDistinct("id").alias("record_count"))
     sold = silver_sales.select("name").filter(F.col("name").isNotNull()).distinct()
     unmatched = sold.join(catalog_names, "name", "left_anti")
 
-    left = unmatched.select(F.col("name").alias("sales_name"), loose_key(F.col("name")).alias("lkey"))
-    right = catalog_names.select(F.col("name").alias("catalog_name"), loose_key(F.col("name")).alias("rkey"))
-    left = left.filter(F.length("lkey") > 0)
-    right = right.filter(F.length("rkey") > 0)
+    def keyed(names: DataFrame, side: str) -> DataFrame:
+        name = F.col("name")
+        return names.select(
+            name.alias(f"{side}_name"), loose_key(name).alias(f"{side}_key"), title_numbers(name).alias(f"{side}_numbers")
+        ).filter(F.length(f"{side}_key") > 0)
 
-    exact = left.join(right, left["lkey"] == right["rkey"], "inner").select("sales_name", "catalog_name")
-    lv = left.filter(F.length("lkey") >= min_length).select("sales_name", "lkey", F.explode(deletion_variants(F.col("lkey"))).alias("v"))
-    rv = right.filter(F.length("rkey") >= min_length).select("catalog_name", "rkey", F.explode(deletion_variants(F.col("rkey"))).alias("v"))
+    left, right = keyed(unmatched, "sales"), keyed(catalog_names, "catalog")
+    pairs = ["sales_name", "catalog_name"]
+    equal = left.join(right, F.col("sales_key") == F.col("catalog_key")).select(*pairs, F.lit("normalized").alias("match_kind"))
     near = (
-        lv.join(rv, "v", "inner")
-        .filter((F.col("lkey") != F.col("rkey")) & (F.levenshtein("lkey", "rkey") <= 1))
-        .select("sales_name", "catalog_name")
-    )
-    pairs = exact.withColumn("match_kind", F.lit("normalized")).unionByName(
-        near.withColumn("match_kind", F.lit("edit"))
-    ).dropDuplicates(["sales_name", "catalog_name"])
-    ids = catalog.filter(F.col("name").isNotNull()).groupBy(F.col("name").alias("catalog_name")).agg(
-        F.countDistinct("id").alias("record_count")
+        left.withColumn("piece", F.explode(edit_pieces(F.col("sales_key"))))
+        .join(right.withColumn("piece", F.explode(edit_pieces(F.col("catalog_key")))), "piece")
+        .filter(F.col("sales_numbers") == F.col("catalog_numbers"))
+        .filter(F.levenshtein("sales_key", "catalog_key", 1) == 1)
+        .filter(F.greatest(F.length("sales_key"), F.length("catalog_key")) >= 5)
+        .select(*pairs, F.lit("edit").alias("match_kind")).distinct()
     )
-    return pairs.join(ids, "catalog_name", "inner").select("sales_name", "catalog_name", "record_count", "match_kind")
+    counts = catalog_names.withColumnRenamed("name", "catalog_name")
+    return equal.unionByName(near).join(counts, "catalog_name").select(*pairs, "record_count", "match_kind")

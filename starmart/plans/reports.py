@@ -21,7 +21,7 @@ from ..operators.ranking import (
     value_prefix,
 )
 from ..session import reuse
-from .gold import Gold
+from .gold import Gold, NamedFact
 
 # The four world regions and the fact column holding each one's unit sales.
 REGIONS = [
@@ -62,7 +62,7 @@ def region_shares(df: DataFrame, groups: list[str]) -> DataFrame:
 # ------------------------------------------------------------ core reports
 
 
-def game_performance_data(gold: Gold) -> DataFrame:
+def game_performance_data(gold: Gold | NamedFact) -> DataFrame:
     """0-100 commercial, quality, hype and engagement scores per title, platform and release.
 
     Bounds are computed after grouping from one aggregate and applied as
@@ -95,7 +95,7 @@ def game_performance_data(gold: Gold) -> DataFrame:
     ).orderBy(F.col("quality_gap").desc_nulls_last())
 
 
-def sales_deciles(gold: Gold, n_tiles: int = 10) -> DataFrame:
+def sales_deciles(gold: Gold | NamedFact, n_tiles: int = 10) -> DataFrame:
     """Size, sales range and total of each tenth of fact rows by global sales, highest first."""
     tiles = ntile_summary(gold.fact.select("global_sales"), "global_sales", n_tiles=n_tiles, descending=True)
     return tiles.select(
@@ -105,7 +105,7 @@ def sales_deciles(gold: Gold, n_tiles: int = 10) -> DataFrame:
     )
 
 
-def top_decile_share(gold: Gold) -> DataFrame:
+def top_decile_share(gold: Gold | NamedFact) -> DataFrame:
     """Percentage of all unit sales taken by the top tenth of fact rows."""
     tiles = sales_deciles(gold)
     return tiles.agg(
@@ -114,7 +114,7 @@ def top_decile_share(gold: Gold) -> DataFrame:
     )
 
 
-def sales_by_genre(gold: Gold) -> DataFrame:
+def sales_by_genre(gold: Gold | NamedFact) -> DataFrame:
     return (
         gold.fact_with("genre").groupBy("genre_name")
         .agg(F.sum("global_sales").alias("total_sales"))
@@ -122,7 +122,7 @@ def sales_by_genre(gold: Gold) -> DataFrame:
     )
 
 
-def platform_performance(gold: Gold) -> DataFrame:
+def platform_performance(gold: Gold | NamedFact) -> DataFrame:
     return (
         gold.fact_with("platform").groupBy("platform_name")
         .agg(F.ceil(F.avg("global_sales")).cast("bigint").alias("avg_sales_per_game"),
@@ -131,12 +131,12 @@ def platform_performance(gold: Gold) -> DataFrame:
     )
 
 
-def regional_share(gold: Gold) -> DataFrame:
+def regional_share(gold: Gold | NamedFact) -> DataFrame:
     """Unit sales per region and each region's share of the four-region total (one aggregate)."""
     return region_shares(gold.fact, []).orderBy(F.col("region_sales").desc())
 
 
-def publisher_performance(gold: Gold, min_titles: int = 5) -> DataFrame:
+def publisher_performance(gold: Gold | NamedFact, min_titles: int = 5) -> DataFrame:
     return (
         gold.fact_with("publisher").groupBy("publisher_name")
         .agg(F.count(F.lit(1)).alias("titles_released"),
@@ -146,11 +146,11 @@ def publisher_performance(gold: Gold, min_titles: int = 5) -> DataFrame:
     )
 
 
-def genre_region_share(gold: Gold) -> DataFrame:
+def genre_region_share(gold: Gold | NamedFact) -> DataFrame:
     return region_shares(gold.fact_with("genre"), ["genre_name"])
 
 
-def sales_tiers(gold: Gold, low: int = MID_TIER_LOW, high: int = MID_TIER_HIGH) -> DataFrame:
+def sales_tiers(gold: Gold | NamedFact, low: int = MID_TIER_LOW, high: int = MID_TIER_HIGH) -> DataFrame:
     """Rows and sales share below, within (inclusive) and above the mid tier; all three tiers present."""
     g = F.col("global_sales")
     tier = F.when(g < low, "below").when(g <= high, "mid").when(g > high, "above")
@@ -171,7 +171,7 @@ def sales_tiers(gold: Gold, low: int = MID_TIER_LOW, high: int = MID_TIER_HIGH)
     )
 
 
-def popularity_sales_correlation(gold: Gold) -> DataFrame:
+def popularity_sales_correlation(gold: Gold | NamedFact) -> DataFrame:
     fact = gold.fact
     aggs = []
     for m in POPULARITY_METRICS:
@@ -190,7 +190,7 @@ def popularity_sales_correlation(gold: Gold) -> DataFrame:
                       F.when(F.col("n") >= 2, F.col("pearson_r")).alias("pearson_r"))
 
 
-def genre_region_index(gold: Gold) -> DataFrame:
+def genre_region_index(gold: Gold | NamedFact) -> DataFrame:
     shares = region_shares(gold.fact_with("genre"), ["genre_name"]).select(
         "genre_name", "region", F.col("region_share").alias("genre_share"))
     market = region_shares(gold.fact, []).select("region", F.col("region_share").alias("market_share"))
@@ -200,14 +200,22 @@ def genre_region_index(gold: Gold) -> DataFrame:
                          percent(F.col("genre_share"), F.col("market_share")).alias("sales_index"))
 
 
-def sales_by_year_genre(gold: Gold) -> DataFrame:
+def sales_by_year_genre(gold: Gold | NamedFact) -> DataFrame:
     return (
         gold.fact_with("date", "genre").groupBy(F.col("year").alias("release_year"), "genre_name")
         .agg(F.count(F.lit(1)).alias("title_count"), F.sum("global_sales").alias("total_sales"))
     )
 
 
-def platform_category_share(gold: Gold) -> DataFrame:
+def region_genre_trend(gold: Gold | NamedFact) -> DataFrame:
+    """Each genre's share of a region's unit sales by release year, to see tastes shift over time."""
+    totals = region_totals(gold.fact_with("genre", "date"), ["year", "genre_name"])
+    of_region = F.sum("region_sales").over(Window.partitionBy("region", "year"))
+    return totals.select("region", F.col("year").alias("release_year"), "genre_name", "region_sales",
+                         percent(F.col("region_sales"), of_region).alias("genre_share"))
+
+
+def platform_category_share(gold: Gold | NamedFact) -> DataFrame:
     grouped = gold.fact_with("platform").groupBy("platform_category", "manufacturer").agg(
         F.count(F.lit(1)).alias("title_count"), F.sum("global_sales").alias("total_sales")
     )
@@ -216,14 +224,14 @@ def platform_category_share(gold: Gold) -> DataFrame:
                           percent(F.col("total_sales"), all_sales).alias("sales_share"))
 
 
-def manufacturer_region_share(gold: Gold) -> DataFrame:
+def manufacturer_region_share(gold: Gold | NamedFact) -> DataFrame:
     totals = region_totals(gold.fact_with("platform"), ["manufacturer"])
     region_all = F.sum("region_sales").over(Window.partitionBy("region"))
     return totals.select("manufacturer", "region", "region_sales",
                          percent(F.col("region_sales"), region_all).alias("share_of_region"))
 
 
-def decade_platform_sales(gold: Gold) -> DataFrame:
+def decade_platform_sales(gold: Gold | NamedFact) -> DataFrame:
     return (
         gold.fact_with("date", "platform").groupBy("decade", "platform_name")
         .agg(F.count(F.lit(1)).alias("title_count"), F.sum("global_sales").alias("total_sales"))
@@ -240,7 +248,7 @@ def top_per_group(df: DataFrame, groups: list[str], order: list, k: int, out: st
     return df.withColumn(out, F.row_number().over(w)).filter(F.col(out) <= k)
 
 
-def top_titles_per_genre(gold: Gold, k: int = 10) -> DataFrame:
+def top_titles_per_genre(gold: Gold | NamedFact, k: int = 10) -> DataFrame:
     titles = gold.fact_with("game", "genre").groupBy("genre_name", "game_name").agg(
         F.sum("global_sales").alias("total_sales")
     )
@@ -249,14 +257,14 @@ def top_titles_per_genre(gold: Gold, k: int = 10) -> DataFrame:
     return ranked.select("genre_name", F.col("sales_rank").cast("int"), "game_name", "total_sales")
 
 
-def top_publishers_per_region(gold: Gold, k: int = 5) -> DataFrame:
+def top_publishers_per_region(gold: Gold | NamedFact, k: int = 5) -> DataFrame:
     totals = region_totals(gold.fact_with("publisher"), ["publisher_name"])
     ranked = top_per_group(totals, ["region"], [F.col("region_sales").desc(), F.col("publisher_name").asc()], k,
                            "sales_rank")
     return ranked.select("region", F.col("sales_rank").cast("int"), "publisher_name", "region_sales")
 
 
-def multiplatform_vs_exclusive(gold: Gold) -> DataFrame:
+def multiplatform_vs_exclusive(gold: Gold | NamedFact) -> DataFrame:
     per_game = gold.fact_with("game", "platform").groupBy("game_name").agg(
         F.countDistinct("platform_name").alias("platforms"),
         F.count(F.lit(1)).alias("rows"),
@@ -270,7 +278,7 @@ def multiplatform_vs_exclusive(gold: Gold) -> DataFrame:
     ).withColumn("avg_sales_per_game", safe_ratio(F.col("total_sales"), F.col("game_count")))
 
 
-def publisher_genre_concentration(gold: Gold) -> DataFrame:
+def publisher_genre_concentration(gold: Gold | NamedFact) -> DataFrame:
     per_pub = gold.fact_with("genre", "publisher").groupBy("genre_name", "publisher_name").agg(
         F.sum("global_sales").alias("ps")
     )
@@ -284,7 +292,7 @@ def publisher_genre_concentration(gold: Gold) -> DataFrame:
     ).select("genre_name", "publisher_count", "hhi", "top_publisher", "top_share")
 
 
-def rating_band_sales(gold: Gold) -> DataFrame:
+def rating_band_sales(gold: Gold | NamedFact) -> DataFrame:
     band = (F.floor(F.col("rating") / 10) * 10).cast("int")
     return gold.fact.groupBy(band.alias("rating_band")).agg(
         F.count(F.lit(1)).alias("title_count"), F.sum("global_sales").alias("total_sales")
@@ -314,8 +322,8 @@ def exact_median(df: DataFrame, col: str) -> float | None:
     return (at(lo_rank) + at(hi_rank)) / 2.0
 
 
-def hype_sales_quadrants(gold: Gold) -> DataFrame:
-    fact = gold.fact
+def hype_sales_quadrants(gold: Gold | NamedFact) -> DataFrame:
+    fact = reuse(gold.fact.select("want_to_play_score", "global_sales"))
     hype_median = exact_median(fact, "want_to_play_score")
     sales_median = exact_median(fact, "global_sales")
     def level(c, m):
@@ -333,7 +341,7 @@ def hype_sales_quadrants(gold: Gold) -> DataFrame:
     return agg.select(F.explode(F.array(*[F.col(c) for c in agg.columns])).alias("q")).select("q.*")
 
 
-def release_month_seasonality(gold: Gold) -> DataFrame:
+def release_month_seasonality(gold: Gold | NamedFact) -> DataFrame:
     return (
         gold.fact_with("date").groupBy("month", "month_name")
         .agg(F.count(F.lit(1)).alias("title_count"), F.sum("global_sales").alias("total_sales"))
@@ -341,7 +349,7 @@ def release_month_seasonality(gold: Gold) -> DataFrame:
     )
 
 
-def publisher_yearly_rank(gold: Gold) -> DataFrame:
+def publisher_yearly_rank(gold: Gold | NamedFact) -> DataFrame:
     # One row per year and publisher; kept because ranking reads it twice.
     totals = gold.fact_with("publisher", "date").groupBy(F.col("year").alias("release_year"), "publisher_name").agg(
         F.sum("global_sales").alias("total_sales")
@@ -351,7 +359,7 @@ def publisher_yearly_rank(gold: Gold) -> DataFrame:
     return ranked.select("release_year", "publisher_name", "total_sales", "sales_rank")
 
 
-def genre_yoy_growth(gold: Gold) -> DataFrame:
+def genre_yoy_growth(gold: Gold | NamedFact) -> DataFrame:
     totals = gold.fact_with("genre", "date").groupBy("genre_name", F.col("year").alias("release_year")).agg(
         F.sum("global_sales").alias("total_sales")
     )
@@ -363,7 +371,7 @@ def genre_yoy_growth(gold: Gold) -> DataFrame:
                          growth.alias("growth_pct"))
 
 
-def cumulative_platform_sales(gold: Gold) -> DataFrame:
+def cumulative_platform_sales(gold: Gold | NamedFact) -> DataFrame:
     """Running total per platform over release years (a window over each platform's years only)."""
     yearly = gold.fact_with("platform", "date").groupBy("platform_name", F.col("year").alias("release_year")).agg(
         F.sum("global_sales").alias("year_sales")
@@ -372,7 +380,7 @@ def cumulative_platform_sales(gold: Gold) -> DataFrame:
     return yearly.withColumn("cumulative_sales", F.sum("year_sales").over(w))
 
 
-def sales_pareto_titles(gold: Gold, share: int = 80) -> DataFrame:
+def sales_pareto_titles(gold: Gold | NamedFact, share: int = 80) -> DataFrame:
     """Fewest titles whose sales reach ``share`` percent of each genre's sales.
 
     Title totals are ranked per genre with :func:`value_prefix` (ties
@@ -404,7 +412,7 @@ def sales_pareto_titles(gold: Gold, share: int = 80) -> DataFrame:
     )
 
 
-def sales_rollup(gold: Gold) -> DataFrame:
+def sales_rollup(gold: Gold | NamedFact) -> DataFrame:
     rolled = gold.fact_with("genre", "platform").rollup("genre_name", "platform_name").agg(
         F.count(F.lit(1)).alias("title_count"), F.sum("global_sales").alias("total_sales"),
         F.grouping_id().alias("_gid"),
@@ -475,7 +483,7 @@ def star_integrity_check(gold: Gold) -> DataFrame:
 # ------------------------------------------------------------ further market views
 
 
-def genre_platform_affinity(gold: Gold) -> DataFrame:
+def genre_platform_affinity(gold: Gold | NamedFact) -> DataFrame:
     """How much more (or less) of a genre's sales a platform takes than of the whole market.
 
     ``affinity_index`` above 100 means the platform is over-represented in the

@@ -130,3 +130,17 @@ def test_fuzzy_match_links_typos_and_spelling(spark):
         ("Dragon Tale", "Dragn Tale"): "edit",
         ("Dragon Tale", "dragon tale"): "normalized",
     }
+
+
+def test_fuzzy_match_keeps_sequels_apart(spark):
+    # Made-up titles: sequels, one numeral in two writings, a short name, edits at both ends.
+    sales = spark.createDataFrame(
+        [("Kick Off 10",), ("Sky Saga II",), ("Road V",), ("Gob",), ("Harbour Lights",)], "name string")
+    catalog = spark.createDataFrame(
+        [(1, "Kick Off 11"), (2, "Sky Saga III"), (3, "Sky Saga"), (4, "Road 5"), (5, "Gab"), (6, "Kick Of 10"),
+         (7, "arbour Lights"), (8, "Harbour Lightss"), (9, "Parbour Lights"), (10, "Harbour Light")], "id long, name string")
+    got = {(r.sales_name, r.catalog_name) for r in catalog_fuzzy_match(sales, catalog).collect()}
+    assert got == {
+        ("Kick Off 10", "Kick Of 10"), ("Road V", "Road 5"),
+        *(("Harbour Lights", n) for n in ("arbour Lights", "Harbour Lightss", "Parbour Lights", "Harbour Light")),
+    }

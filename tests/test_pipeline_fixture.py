@@ -12,7 +12,7 @@ from starmart.plans.mart import Mart
 from starmart.plans.refresh import Warehouse, refresh
 from starmart.sources.tables import RawTables
 
-from .fixture import CATALOG, write_fixture
+from .fixture import CATALOG, SALES, write_fixture
 
 
 @pytest.fixture(scope="module")
@@ -51,8 +51,9 @@ def test_dimensions_and_fact(mart):
     assert mart.fact_game_stats.filter(F.col("release_date_key").isNull()).count() == 1
 
 
-def test_reports(mart):
-    gold = mart.gold
+@pytest.mark.parametrize("fact", ["gold", "named_fact"])
+def test_reports(mart, fact):
+    gold = getattr(mart, fact)
     assert [tuple(r) for r in R.sales_by_genre(gold).collect()] == [
         ("Sports", 14_019_999), ("Puzzle", 3_000_000), ("Shooter", 2_000_000)]
     assert {r.platform_name: (r.avg_sales_per_game, r.title_count) for r in R.platform_performance(gold).collect()} == {
@@ -66,10 +67,25 @@ def test_reports(mart):
     assert sorted(perf[1:]) == sorted([
         ("Alpha", "Sports", "Acme", "Wii", 2006, 10.0, 100.0, 100.0, 100.0, 100.0, 0.0),
         ("Beta, Jr.", "Puzzle", "Bolt", "GB", 1989, 3.0, 0.0, 0.0, 0.0, 0.0, 0.0)])
-    checks = {r.check: r.violations for r in R.star_integrity_check(gold).collect()}
+
+
+def test_star_is_sound(mart):
+    checks = {r.check: r.violations for r in R.star_integrity_check(mart.gold).collect()}
     assert len(checks) == 15 and not any(checks.values())
 
 
+def test_genre_trend_of_regions(spark, tmp_path):
+    port = (20, "Beta, Jr.", "Wii", 2007.0, "Racing", "Bolt", 3.00, 0.00, 0.00, 0.00, 3.00)
+    root = write_fixture(spark, str(tmp_path / "trend"), sales=[*SALES, port])
+    rows = jobs.region_genre_trend(spark, root).where("release_year = 1989").collect()
+    assert {(r.region, r.genre_name): (r.region_sales, r.genre_share) for r in rows} == {
+        ("North America", "Puzzle"): (1_000_000, 25.0), ("North America", "Racing"): (3_000_000, 75.0),
+        ("Europe", "Puzzle"): (500_000, 100.0), ("Europe", "Racing"): (0, 0.0),
+        ("Japan", "Puzzle"): (1_250_000, 100.0), ("Japan", "Racing"): (0, 0.0),
+        ("Other", "Puzzle"): (250_000, 100.0), ("Other", "Racing"): (0, 0.0),
+    }
+
+
 def test_results_ignore_session_time_zone(spark, mart):
     before = sorted(tuple(r) for r in mart.silver_catalog.collect())
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")

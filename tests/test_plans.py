@@ -13,7 +13,7 @@ ARROW_UDF_JOBS = {"name_mismatch_candidates", "catalog_fuzzy_match"}
 
 REPORTS = [
     "sales_by_genre", "platform_performance", "regional_share", "publisher_performance", "genre_region_share",
-    "genre_region_index", "sales_by_year_genre", "decade_platform_sales", "top_titles_per_genre",
+    "genre_region_index", "sales_by_year_genre", "region_genre_trend", "decade_platform_sales", "top_titles_per_genre",
     "top_publishers_per_region", "multiplatform_vs_exclusive", "publisher_genre_concentration",
     "rating_band_sales", "release_month_seasonality", "publisher_yearly_rank", "genre_yoy_growth",
     "cumulative_platform_sales", "sales_pareto_titles", "sales_rollup", "sales_tiers",
@@ -62,3 +62,18 @@ def test_measurement_scan_reads_only_needed_columns(spark):
     plan = physical_plan(jobs.fact_game_stats(spark, data_root("sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "popularity_type" in line]
     assert scans and all("calculated_at" not in line for line in scans)
+
+
+def test_reports_read_sales_once_and_shuffle_no_sales_by_dimension(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        plan = physical_plan(jobs.sales_by_genre(spark, data_root("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    lines = plan.splitlines()
+    scans = [line for line in lines if "FileScan parquet" in line]
+    assert sum("title_sales" in line for line in scans) == 1
+    assert not any("popularity_records" in line for line in scans)  # no score is asked for
+    by_genre = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning(genre" in line]
+    assert by_genre and all("partial_sum" in below for below in by_genre)
