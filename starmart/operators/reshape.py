@@ -1,6 +1,6 @@
 """Choosing one record per key, and pivoting long measurements to wide rows.
 
-Both are single hash aggregates with map-side partial aggregation, so a key
+Both are single aggregates with map-side partial aggregation, so a key
 that holds a large share of the rows is reduced on every map task before the
 shuffle and never lands whole in one task.
 """
