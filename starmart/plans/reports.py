@@ -1,7 +1,7 @@
 """Market reports over the gold star schema.
 
-Every report is an aggregate over the fact joined by key to the dimensions it
-names. Aggregates combine map-side before the shuffle, so a genre, publisher
+Every report is an aggregate over the fact with the dimensions it names: columns of
+the fact itself (:class:`NamedFact`) or tables joined by key (:class:`Gold`). Aggregates combine map-side before the shuffle, so a genre, publisher
 or platform that holds a large share of the rows does not overload one task.
 Order statistics (tiles, ranks, running shares) use
 :mod:`starmart.operators.ranking` instead of a window over all rows.
