@@ -15,6 +15,7 @@ The quantile cuts only balance work; results are exact whatever the cuts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +23,13 @@ from pyspark.sql import functions as F
 
 from ..session import reuse
 
-DEFAULT_BUCKETS = 64
+LEAST_BUCKETS = 64
+ROWS_PER_BUCKET = 1_000_000
+
+
+def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """How many ranges to cut ``rows`` into, so that each fits one task at any size."""
+    return max(LEAST_BUCKETS, math.ceil(rows / rows_per_bucket))
 
 
 def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,22 +44,31 @@ def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "
     return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
-def quantile_cuts(df: DataFrame, value: str, buckets: int = DEFAULT_BUCKETS) -> list:
+def quantile_cuts(df: DataFrame, value: str, buckets: int) -> list:
     """Up to ``buckets - 1`` distinct approximate quantiles of ``value`` (one aggregate)."""
     if buckets <= 1:
         return []
     probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(value), probs, 10_000).alias("q")).first()
+    row = df.agg(F.percentile_approx(F.col(value), probs, max(10_000, 10 * buckets)).alias("q")).first()
     cuts = row["q"] or []
     return sorted(set(c for c in cuts if c is not None))
 
 
 def bucket_of(value: Column, cuts: list) -> Column:
-    """Index of the range holding ``value``: the number of cuts strictly below it."""
+    """Index of the range holding ``value``: the number of cuts strictly below it.
+
+    The sorted cuts are searched in two steps, first for the block, then within it,
+    so many cuts cost each row little.
+    """
     if not cuts:
         return F.lit(0)
-    arr = F.array(*[F.lit(c) for c in cuts])
-    return F.size(F.filter(arr, lambda c: c < value))
+    below = lambda array: F.size(F.filter(array, lambda c: c < value))
+    step = math.isqrt(len(cuts))
+    blocks = [F.array(*map(F.lit, cuts[i : i + step])) for i in range(0, len(cuts), step)]
+    if len(blocks) == 1:
+        return below(blocks[0])
+    block = below(F.array(*map(F.lit, cuts[step - 1 : (len(blocks) - 1) * step : step])))
+    return block * step + below(F.array(*blocks)[block])
 
 
 def value_prefix(
@@ -61,7 +77,7 @@ def value_prefix(
     groups: Sequence[str] = (),
     weight: str | None = None,
     descending: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Per distinct (groups, value): how many rows, and how many come before it.
 
@@ -69,6 +85,7 @@ def value_prefix(
     ``wsum`` (sum of ``weight`` at this value) and ``wbefore`` (sum of ``weight``
     over the rows ahead). "Ahead" means a strictly larger value when
     ``descending``, else strictly smaller. Rows with a NULL value are ignored.
+    The number of ranges follows from that of distinct values unless given.
     """
     groups = list(groups)
     aggs = [F.count(F.lit(1)).alias("cnt")]
@@ -78,7 +95,7 @@ def value_prefix(
     # main plan do not both recompute the input.
     distinct = reuse(df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(*aggs))
 
-    cuts = quantile_cuts(distinct, value, buckets)
+    cuts = quantile_cuts(distinct, value, buckets or bucket_count(distinct.count()))
     with_bucket = distinct.withColumn("_bucket", bucket_of(F.col(value), cuts))
 
     measures = ["cnt"] + (["wsum"] if weight else [])
@@ -122,7 +139,7 @@ def _tile_start(tile: Column, n_rows: int, n_tiles: int) -> Column:
 
 
 def ntile_summary(
-    df: DataFrame, value: str, n_tiles: int = 10, descending: bool = True, buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, value: str, n_tiles: int = 10, descending: bool = True, buckets: int | None = None
 ) -> DataFrame:
     """Exact ``NTILE(n_tiles) OVER (ORDER BY value)`` summarised per tile.
 
@@ -151,26 +168,21 @@ def ntile_summary(
 
 
 def prior_max(
-    df: DataFrame, order: str, value: str, out: str = "prior_max", rows_per_bucket: int = 1_000_000
+    df: DataFrame, order: str, value: str, out: str = "prior_max", rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
     """Add ``out`` = max of ``value`` over rows with a strictly smaller ``order``.
 
-    ``order`` must be an integral column, unique per row; ``out`` is NULL for
-    the first row. The order range is cut into equal-width buckets, about
-    ``rows_per_bucket`` rows each, so the bucket count grows with the data
-    while the per-bucket offsets stay a small table.
+    ``order`` must be unique per row and not NULL; ``out`` is NULL for the first row.
+    Rows are cut at quantiles of ``order`` into ranges of about ``rows_per_bucket``
+    rows at most, wherever the values lie, and only one row per range is broadcast.
     """
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if not stats["n"]:
-        return df.withColumn(out, F.lit(None).cast(dict(df.dtypes)[value]))
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    n_buckets = max(1, min(n // rows_per_bucket + 1, 1_000_000))
-    width = (hi - lo) // n_buckets + 1
-    with_bucket = df.withColumn("_bucket", ((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    rows = reuse(df)  # read for the cuts, for the maxima of the ranges and for the result
+    cuts = quantile_cuts(rows, order, bucket_count(rows.count(), rows_per_bucket))
+    if not cuts:
+        return rows.withColumn(out, F.lit(None).cast(dict(df.dtypes)[value]))
+    with_bucket = rows.withColumn("_bucket", bucket_of(F.col(order), cuts))
     bucket_max = with_bucket.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # At most ``n_buckets`` rows: an ordered window over a small table, and a
-    # broadcast whose size is bounded by the bucket count.
     offsets = bucket_max.select("_bucket", F.max("_bmax").over(earlier).alias("_before"))
     within = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (

@@ -62,6 +62,26 @@ def test_prior_max_is_running_max_of_earlier_rows(spark):
         best = v if best is None else max(best, v)
 
 
+def test_prior_max_with_one_order_value_far_off(spark):
+    rows = [(i, (i * 37) % 101) for i in range(500)] + [(10**15, 5)]
+    df = spark.createDataFrame(rows, "o long, v long").repartition(4)
+    got = dict(prior_max(df, "o", "v", rows_per_bucket=3).select("o", "prior_max").collect())
+    best = None
+    for o, v in rows:
+        assert got[o] == best
+        best = v if best is None else max(best, v)
+
+
+def test_bucket_of_counts_the_cuts_below(spark):
+    from starmart.operators.ranking import bucket_of
+
+    df = spark.range(-1, 40)
+    for n in (1, 2, 3, 4, 7, 9, 17):
+        cuts = [2 * i for i in range(n)]
+        got = df.select("id", bucket_of(df["id"], cuts).alias("b")).collect()
+        assert all(r.b == sum(c < r.id for c in cuts) for r in got)
+
+
 def test_rank_desc_in_group_gives_competition_ranks(spark):
     rows = [("a", 10), ("a", 10), ("a", 7), ("a", 3), ("b", 1), ("b", 2), (None, 4)]
     df = spark.createDataFrame(rows, "g string, v long")
