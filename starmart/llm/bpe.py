@@ -3,7 +3,8 @@
 A long text is cut into overlapping chunks that are split into pre-tokens in
 parallel. Where a pre-token of two neighbouring chunks starts at the same place, both
 agree from there on, because a split never looks back. The text is cut at such places
-and the pieces are encoded separately, with the ids a single pass would give.
+and the pieces are encoded separately, with the ids a single pass would give. Only
+white space is split by what follows it, so no piece may end in white space.
 """
 
 from __future__ import annotations
@@ -121,7 +122,7 @@ class Tokenizer:
                     starts = _starts(text, part * chunk)
                     second, end = (part + 1) * chunk, part * chunk + len(text) - LOOK_AHEAD
                     head = [s for s in starts if s <= part * chunk + overlap]
-                    tail = [s for s in starts if second <= s <= end]
+                    tail = [s for s in starts if second <= s <= end and not text[s - part * chunk - 1].isspace()]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([digest]), pa.array([part]), *(pa.array([x], pa.list_(pa.int64())) for x in (head, tail))],
                         ["digest", "part", "head", "tail"],

@@ -15,6 +15,8 @@ def test_ids_equal_one_pass_and_decode_to_the_text(spark):
     plain = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     rows = documents(150)
     rows.append((900, "they'll we've " * 400 + "<|endoftext|>" + "  \n  " * 300 + "1234567" * 90, "s", ""))
+    for i, gap in enumerate(("\n\n", "\r\n", " \t", "\n\n\n")):  # the last white space before a word is a pre-token of its own
+        rows.append((901 + i, "".join("word"[: 1 + k % 4] + gap for k in range(900)), "s", ""))
     docs = spark.createDataFrame(rows, SCHEMA)
     for chunk, overlap in ((1 << 16, 1 << 10), (257, 40), (64, 9)):  # runs longer than the overlap never resynchronise
         tokenizer = Tokenizer(spark, path, chunk, overlap)
