@@ -3,13 +3,15 @@
 Email addresses, IP addresses, payment cards and phone numbers in their usual formats
 are found first. They seed the search for others: words around known identifiers form
 patterns, patterns that surround hardly anything but identifiers of one kind are
-trusted, and trusted patterns make the identifier-like strings in them known, which in
-turn support further patterns. Spark scores this graph of patterns and strings.
+trusted, and trusted patterns make the identifier-like strings in them known wherever
+they stand, which in turn support further patterns. Spark scores this graph of patterns
+and strings.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -97,7 +99,7 @@ def find_candidates(text: str) -> list[dict]:
     known = find_formats(text)
     out = [(kind, start, end, True) for kind, start, end in known]
     if "@" in text or "(at)" in text or "[at]" in text or _DIGIT.search(text):
-        taken = sorted((s, e) for _, s, e in known)
+        taken = [(s, e) for _, s, e in known]
         for kind, form in _LOOSE.items():
             if kind == "email" and "@" not in text and "at" not in text:
                 continue
@@ -127,32 +129,61 @@ def _candidates(text: Column) -> Column:
     return candidates(text)
 
 
-def trusted_patterns(places: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Patterns (``pattern``, ``kind``) that surround hardly anything but identifiers of the kind.
+def trusted_patterns(edges: DataFrame) -> DataFrame:
+    """Patterns (``pattern``, ``kind``, ``support``) around hardly anything but identifiers of the kind.
 
-    ``places`` has ``pattern``, ``kind``, ``value`` and ``known`` for each place of an
-    identifier-like string. Strings in trusted patterns count as known in the next round.
+    ``edges`` has ``pattern``, ``kind``, ``value`` and ``known`` once for each pattern and
+    identifier-like string in it. Strings in trusted patterns count as known in the next
+    round; a pattern once trusted stays so.
     """
-    edges = reuse(places.groupBy("pattern", "kind", "value").agg(F.max("known").alias("known")))
-    trusted = None
-    for _ in range(rounds):
-        if trusted is not None:
-            learnt = (
-                edges.join(trusted, ["pattern", "kind"]).select("kind", "value", F.lit(True).alias("learnt")).distinct()
-            )
-            edges = reuse(
-                edges.join(learnt, ["kind", "value"], "left")
-                .select("pattern", "kind", "value", (F.col("known") | F.col("learnt").isNotNull()).alias("known"))
-            )
-        scores = edges.groupBy("pattern", "kind").agg(
-            F.count_if("known").alias("support"), F.count("*").alias("size")
+    known, n_trusted = edges, 0
+    for _ in range(ROUNDS):
+        scores = known.groupBy("pattern", "kind").agg(F.count_if("known").alias("support"), F.count("*").alias("size"))
+        trusted = reuse(
+            scores.where((F.col("support") >= SUPPORT) & (F.col("support") >= CONFIDENCE * F.col("size")))
+            .select("pattern", "kind", "support")
         )
-        trusted = scores.where((F.col("support") >= SUPPORT) & (F.col("support") >= CONFIDENCE * F.col("size"))).select(
-            "pattern", "kind"
+        before, n_trusted = n_trusted, trusted.count()
+        if n_trusted == before:
+            break
+        known = edges.join(learnt_values(edges, trusted), ["kind", "value"], "left").select(
+            "pattern", "kind", "value", (F.col("known") | F.col("support").isNotNull()).alias("known")
         )
     return trusted
 
 
+def learnt_values(edges: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Strings (``kind``, ``value``) in trusted patterns, with the ``support`` of the best one."""
+    return edges.join(trusted, ["pattern", "kind"]).groupBy("kind", "value").agg(F.max("support").alias("support"))
+
+
+def without_overlaps(spans: list[dict]) -> list[dict]:
+    """Of overlapping spans the best supported one, then the longest."""
+    starts, kept = [], []
+    for s in sorted(spans, key=lambda s: (-s["support"], s["start"] - s["end"], s["start"], s["kind"])):
+        at = bisect_left(starts, s["end"])
+        if not at or kept[at - 1]["end"] <= s["start"]:
+            starts.insert(at, s["start"])
+            kept.insert(at, s)
+    return kept
+
+
+_SPANS = "array<struct<kind:int,start:long,end:long,known:boolean>>"
+_SPANS_ARROW = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("known", pa.bool_())]))
+
+
+def _apart(spans: Column) -> Column:
+    @F.arrow_udf(_SPANS)
+    def apart(rows: pa.Array) -> pa.Array:
+        return pa.array(
+            [[{"kind": s["kind"], "start": s["start"], "end": s["end"], "known": False} for s in without_overlaps(r)]
+             for r in rows.to_pylist()],
+            _SPANS_ARROW,
+        )
+
+    return apart(spans)
+
+
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All identifiers found in each text.
 
@@ -166,11 +197,15 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.monotonically_increasing_id().alias("place"), F.col(id_col).alias("id"), _candidates(F.col(text_col)).alias("found")
     ))
     each = rows.select("place", F.explode("found").alias("f")).select("place", "f.*")
-    patterned = each.select("place", "kind", "start", "end", "known", "value", F.explode("patterns").alias("pattern"))
-    trusted = trusted_patterns(patterned.select("pattern", "kind", "value", "known"))
+    edges = reuse(
+        each.select("kind", "known", "value", F.explode("patterns").alias("pattern"))
+        .groupBy("pattern", "kind", "value").agg(F.max("known").alias("known"))
+    )
+    values = learnt_values(edges, trusted_patterns(edges))
     learnt = (
-        patterned.where("not known").join(trusted, ["pattern", "kind"]).select("place", "kind", "start", "end").distinct()
-        .groupBy("place").agg(F.collect_list(F.struct("kind", "start", "end", F.lit(False).alias("known"))).alias("learnt"))
+        each.where("not known").join(values, ["kind", "value"])
+        .groupBy("place").agg(F.collect_list(F.struct("kind", "start", "end", "support")).alias("learnt"))
+        .select("place", _apart(F.col("learnt")).alias("learnt"))
     )
     span = lambda f: F.struct(f["kind"].alias("kind"), f["start"].alias("start"), f["end"].alias("end"), f["known"].alias("known"))
     by_format = F.transform(F.filter("found", lambda f: f["known"]), span)

@@ -59,3 +59,17 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert all(s.count("phone") == 1 and "," not in s for i, s in got if i < 40)
     assert KINDS == ("email", "ip", "card", "phone")
     assert find_private_data(docs.limit(0)).count() == 0
+
+
+def test_learnt_identifiers_are_found_everywhere(spark):
+    # Numbers and texts here are made up for the test.
+    rows = [(i, f"please call me at +1 555 010 {1000 + i} today", "", "") for i in range(40)]
+    rows += [
+        (100, "please call me at 555-010-7777 today", "", ""),
+        (101, "555-010-7777", "", ""),
+        (102, "his new number 555-010-7777 works", "", ""),
+        (103, "555-010-8888", "", ""),
+    ]
+    found = find_private_data(spark.createDataFrame(rows, SCHEMA))
+    got = {r.id: r.spans for r in found.select("id", described(found["spans"]).alias("spans")).collect()}
+    assert [got[i] for i in range(100, 104)] == ["phone:18:30", "phone:0:12", "phone:15:27", ""]
