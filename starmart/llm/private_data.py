@@ -95,7 +95,10 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
 
 
 def find_candidates(text: str) -> list[dict]:
-    """Identifiers in usual formats, and strings that may be others, with their patterns."""
+    """Identifiers in usual formats, and strings that may be others, with their patterns.
+
+    A string that may be of several kinds is given for each.
+    """
     known = find_formats(text)
     out = [(kind, start, end, True) for kind, start, end in known]
     if "@" in text or "(at)" in text or "[at]" in text or _DIGIT.search(text):
@@ -107,7 +110,6 @@ def find_candidates(text: str) -> list[dict]:
                 start, end = m.span()
                 if not any(s < end and start < e for s, e in taken):
                     out.append((kind, start, end, False))
-                    taken.append((start, end))
     return [
         {"kind": KINDS.index(k), "start": s, "end": e, "known": known, "value": text[s:e].lower(), "patterns": _patterns(text, s, e)}
         for k, s, e, known in out

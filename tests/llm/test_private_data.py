@@ -4,7 +4,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starmart.llm.private_data import KINDS, described, find_formats, find_private_data
+from starmart.llm.private_data import KINDS, described, find_candidates, find_formats, find_private_data, without_overlaps
 from tests.llm.texts import SCHEMA
 
 
@@ -69,7 +69,17 @@ def test_learnt_identifiers_are_found_everywhere(spark):
         (101, "555-010-7777", "", ""),
         (102, "his new number 555-010-7777 works", "", ""),
         (103, "555-010-8888", "", ""),
+        (104, "please call me at 0049 170 1234567 today", "", ""),
     ]
     found = find_private_data(spark.createDataFrame(rows, SCHEMA))
     got = {r.id: r.spans for r in found.select("id", described(found["spans"]).alias("spans")).collect()}
-    assert [got[i] for i in range(100, 104)] == ["phone:18:30", "phone:0:12", "phone:15:27", ""]
+    assert [got[i] for i in range(100, 105)] == ["phone:18:30", "phone:0:12", "phone:15:27", "", "phone:18:34"]
+
+
+def test_strings_of_several_kinds_are_resolved_by_support():
+    # The number is made up for the test.
+    kinds = {KINDS[c["kind"]] for c in find_candidates("call 0049 170 1234567 now")}
+    assert kinds == {"card", "phone"}
+    span = lambda kind, start, end, support: {"kind": kind, "start": start, "end": end, "support": support}
+    a, b, c, d = span(2, 5, 20, 6), span(3, 5, 20, 9), span(3, 20, 30, 5), span(2, 0, 6, 7)
+    assert without_overlaps([a, b, c, d]) == [b, c]
