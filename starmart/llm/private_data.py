@@ -5,7 +5,7 @@ are found first. They seed the search for others: words around known identifiers
 patterns, patterns that surround hardly anything but identifiers of one kind are
 trusted, and trusted patterns make the identifier-like strings in them known wherever
 they stand, which in turn support further patterns. Spark scores this graph of patterns
-and strings.
+and strings until no further pattern is trusted.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from starmart.session import reuse
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
 #: A trusted pattern surrounds at least so many different known identifiers, ...
 SUPPORT = 5
 #: ... which are at least this share of all identifier-like strings it surrounds.
@@ -136,10 +135,10 @@ def trusted_patterns(edges: DataFrame) -> DataFrame:
 
     ``edges`` has ``pattern``, ``kind``, ``value`` and ``known`` once for each pattern and
     identifier-like string in it. Strings in trusted patterns count as known in the next
-    round; a pattern once trusted stays so.
+    round; a pattern once trusted stays so, and the search ends when none is added.
     """
     known, n_trusted = edges, 0
-    for _ in range(ROUNDS):
+    while True:
         scores = known.groupBy("pattern", "kind").agg(F.count_if("known").alias("support"), F.count("*").alias("size"))
         trusted = reuse(
             scores.where((F.col("support") >= SUPPORT) & (F.col("support") >= CONFIDENCE * F.col("size")))
@@ -147,11 +146,10 @@ def trusted_patterns(edges: DataFrame) -> DataFrame:
         )
         before, n_trusted = n_trusted, trusted.count()
         if n_trusted == before:
-            break
+            return trusted
         known = edges.join(learnt_values(edges, trusted), ["kind", "value"], "left").select(
             "pattern", "kind", "value", (F.col("known") | F.col("support").isNotNull()).alias("known")
         )
-    return trusted
 
 
 def learnt_values(edges: DataFrame, trusted: DataFrame) -> DataFrame:

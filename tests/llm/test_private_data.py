@@ -4,7 +4,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starmart.llm.private_data import KINDS, described, find_candidates, find_formats, find_private_data, without_overlaps
+from starmart.llm.private_data import KINDS, described, find_candidates, find_formats, find_private_data, trusted_patterns, without_overlaps
 from tests.llm.texts import SCHEMA
 
 
@@ -83,3 +83,10 @@ def test_strings_of_several_kinds_are_resolved_by_support():
     span = lambda kind, start, end, support: {"kind": kind, "start": start, "end": end, "support": support}
     a, b, c, d = span(2, 5, 20, 6), span(3, 5, 20, 9), span(3, 20, 30, 5), span(2, 0, 6, 7)
     assert without_overlaps([a, b, c, d]) == [b, c]
+
+
+def test_long_chains_of_contexts_are_followed(spark):
+    # Each pattern shares nine of its ten strings with the one before; only the first has known ones alone.
+    edges = [(f"p{p}", 3, f"v{v}", v < 10) for p in range(9) for v in range(p, p + 10)]
+    trusted = trusted_patterns(spark.createDataFrame(edges, "pattern string, kind int, value string, known boolean"))
+    assert {r.pattern for r in trusted.collect()} == {f"p{p}" for p in range(9)}
