@@ -19,10 +19,14 @@ from starmart.llm.runs import WORDS_AND_MARKS, mix, slices, unit_hashes
 
 WORD_BITS = 20
 PAIR_BITS = 18
-#: A bucket counts as evidence only if its target count is this many standard errors off.
+#: A bucket's occurrences count in full if their target count is this many standard errors off.
 WORD_ERRORS = 3.0
 PAIR_ERRORS = 5.0
+#: Log odds, before any text is seen, that good texts use a bucket as often as others do.
+WORD_ODDS = 5.0
+PAIR_ODDS = 13.0
 FEATURES = (1 << WORD_BITS) + (1 << PAIR_BITS)
+COUNTS = ("n", "n_target", "docs", "docs_target")
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,28 +46,50 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, FEATURES), np.int64)
+    """Occurrences and documents of each bucket, in all and in target text; bucket FEATURES stands for any text."""
+    counts = np.zeros((4, FEATURES + 1), np.int64)
     for batch in batches:
         target = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+        counts[2:, FEATURES] += len(target), target.sum()
         for first, texts in slices(batch.column(0)):
             buckets, owner = _features(texts)
-            counts[0] += np.bincount(buckets, minlength=FEATURES)
-            counts[1] += np.bincount(buckets[target[owner + first]], minlength=FEATURES)
-    used = np.flatnonzero(counts[0])
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(used.astype(np.int32)), pa.array(counts[0][used]), pa.array(counts[1][used])],
-        ["bucket", "n", "n_target"],
-    )
+            for row in (0, 2):
+                counts[row] += np.bincount(buckets, minlength=FEATURES + 1)
+                counts[row + 1] += np.bincount(buckets[target[owner + first]], minlength=FEATURES + 1)
+                if row == 0:
+                    owner, buckets = np.divmod(np.unique(owner * FEATURES + buckets), FEATURES)
+    used = np.flatnonzero(counts[2])
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *(pa.array(c[used]) for c in counts)], ["bucket", *COUNTS])
+
+
+def _surprise(count: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    return count * np.log(np.where(count > 0, count, 1) / np.where(expected > 0, expected, 1))
 
 
-def log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Per bucket, the log ratio of its share in target text to its share in all text."""
+def _document_ratios(docs: np.ndarray, target: np.ndarray, share: float, odds: float) -> np.ndarray:
+    """Log ratios by documents, each times the probability that good texts differ in the bucket at all.
+
+    ``share`` of all documents are targets. A word repeated in one text counts once here,
+    so few documents suffice as evidence, and fewer give weaker evidence instead of none.
+    """
+    gain = _surprise(target, docs * share) + _surprise(docs - target, docs * (1 - share)) - np.log(docs + 1) / 2
+    return np.log((target + share) / ((docs + 1) * share)) / (1 + np.exp(odds - gain))
+
+
+def log_ratios(raw: np.ndarray, target: np.ndarray, docs: np.ndarray, docs_target: np.ndarray, share: float) -> np.ndarray:
+    """Per bucket, the log ratio of its share in target text to its share in all text.
+
+    The stronger of two estimates counts: by occurrences where they are clear, and by documents.
+    """
     out = np.zeros(FEATURES, np.float32)
-    for part, errors in ((slice(0, 1 << WORD_BITS), WORD_ERRORS), (slice(1 << WORD_BITS, None), PAIR_ERRORS)):
+    words, pairs = slice(0, 1 << WORD_BITS), slice(1 << WORD_BITS, FEATURES)
+    for part, errors, odds in ((words, WORD_ERRORS, WORD_ODDS), (pairs, PAIR_ERRORS, PAIR_ODDS)):
         if target[part].sum():
             expected = raw[part] * (target[part].sum() / raw[part].sum())
             ratio = np.log((target[part] + 1.0) / (expected + 1.0))
-            out[part] = np.where(np.abs(target[part] - expected) < errors * np.sqrt(expected + 1), 0, ratio)
+            clear = np.where(np.abs(target[part] - expected) < errors * np.sqrt(expected + 1), 0, ratio)
+            by_documents = _document_ratios(docs[part], docs_target[part], share, odds)
+            out[part] = np.where(np.abs(by_documents) > np.abs(clear), by_documents, clear)
     return out
 
 
@@ -119,14 +145,15 @@ def fit(
     )
     counted = (
         marked.select("text", F.col("target_id").isNotNull().alias("target"))
-        .mapInArrow(_count, "bucket int, n long, n_target long")
-        .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-        .toArrow()  # at most FEATURES rows
+        .mapInArrow(_count, "bucket int, " + ", ".join(f"{c} long" for c in COUNTS))
+        .groupBy("bucket").agg(*(F.sum(c).alias(c) for c in COUNTS))
+        .toArrow()  # at most FEATURES + 1 rows
     )
-    raw, target = np.zeros(FEATURES), np.zeros(FEATURES)
-    bucket = counted["bucket"].to_numpy()
-    raw[bucket], target[bucket] = counted["n"].to_numpy(), counted["n_target"].to_numpy()
-    model = QualityModel(docs.sparkSession, log_ratios(raw, target), sharpness, seed)
+    counts = np.zeros((len(COUNTS), FEATURES + 1))
+    for row, name in zip(counts, COUNTS):
+        row[counted["bucket"].to_numpy()] = counted[name].to_numpy()
+    share = counts[3, FEATURES] / max(counts[2, FEATURES], 1)
+    model = QualityModel(docs.sparkSession, log_ratios(*counts[:, :FEATURES], share), sharpness, seed)
     keys = marked.where("target_id is not null").select(
         model.key(model.log_weight(F.col("text")), F.col("id")).alias("key")
     )

@@ -24,3 +24,14 @@ def test_held_out_documents_are_told_apart(spark):
     assert quality.score(docs, nothing).where("not kept").count() == 0
     assert quality.score(docs.limit(0), model).count() == 0
     assert quality.fit(docs.limit(0), labelled).cut == float("-inf")
+
+
+def test_a_word_that_few_documents_have_is_evidence(spark):
+    rng = random.Random(6)
+    common = ["".join(rng.choice("aeioulmn") for _ in range(4)) for _ in range(100)]
+    rows = [(i, " ".join(rng.choice(common) for _ in range(40)) + " xqz" * (i % 40 == 0)) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labelled = spark.createDataFrame([(i,) for i in range(0, 1000, 3) if i % 40], "doc_id long")
+    kept = {r.doc_id for r in quality.score(docs, quality.fit(docs, labelled)).where("kept").select("row.doc_id").collect()}
+    assert not any(i % 40 == 0 for i in kept)
+    assert len(kept) >= 0.97 * 975
