@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import byte_ppm, near_vectors, private_data, quality, simhash, source_mix
+from starmart.llm import byte_ppm, near_vectors, page_text, private_data, quality, simhash, source_divergence, source_mix
 from starmart.llm.bpe import Tokenizer
 from starmart.llm.content_dedup import content_groups
 from starmart.llm.repeated_spans import remove_repeated
@@ -128,3 +128,14 @@ def equal_text_groups(spark: SparkSession, root: str) -> DataFrame:
     return content_groups(_table(spark, root, "documents", "doc_id", "text")).select(
         "row.doc_id", "keep_id", "group_size", "kept", F.col("content_sha256").alias("text_sha256")
     )
+
+
+def divergent_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Distances between the sources of each language and the terms that set each source apart."""
+    return source_divergence.audit(_table(spark, root, "documents", "text", "lang", "source"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    pages = page_text.extract(_table(spark, root, "pages", "page_id", "url", "html"))
+    return pages.select("row.page_id", "row.url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -82,7 +82,7 @@ class SpanHash:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> Iterator[tuple[int, int]]:
+def pieces(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> Iterator[tuple[int, int]]:
     """Stretches of about PIECE_BYTES that end where a text or a gap between units does."""
     at, end = 0, len(data)
     while at < end:
@@ -107,7 +107,7 @@ def unit_hashes(texts: pa.Array, kinds: np.ndarray = WORDS) -> tuple[np.ndarray,
     """Hashes of all units (A-Z lower-cased) of a column in order, and the number of each one's text."""
     data, offsets = utf8(texts)
     hashes, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for at, stop in _pieces(data, offsets, kinds):
+    for at, stop in pieces(data, offsets, kinds):
         part = data[at:stop]
         kind = kinds[part]
         edge = np.ones(len(part) + 1, bool)
