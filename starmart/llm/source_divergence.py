@@ -26,10 +26,10 @@ from starmart.session import reuse
 #: Letters A-Z and everything outside ASCII form terms.
 TERM_BYTES = np.zeros(256, np.uint8)
 TERM_BYTES[[*range(65, 91), *range(97, 123), *range(128, 256)]] = 1
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+_OTHER_BYTES = bytes(np.flatnonzero(TERM_BYTES == 0).tolist())
+_LOWER = bytes(range(256)).lower()
 
-FIRST_PREFIX = 4
+FIRST_PREFIX = 8
 BITMAP_BITS = 1 << 27
 #: Bits of one value of ``bitmap_construct_agg``.
 _BLOCK_BITS = 1 << 15
@@ -43,23 +43,30 @@ TERM_BLOCK = 1 << 14
 SOURCE_TILE = 256
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct numbers; by sorting, which for millions of them beats the hashing of ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(np.ones(min(len(values), 1), bool), values[1:] != values[:-1])]
+
+
 def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Distinct terms of each text: number of the text, of the term, occurrences; and the terms."""
     data, offsets = utf8(texts)
     parts = []
     for at, stop in pieces(data, offsets, TERM_BYTES):
-        part = data[at:stop]
-        kind = TERM_BYTES[part]
-        edge = np.ones(len(part) + 1, bool)
-        np.not_equal(kind[1:], kind[:-1], out=edge[1:-1])
-        edge[offsets[(offsets >= at) & (offsets <= stop)] - at] = True
-        edges = np.flatnonzero(edge)
-        starts, ends = edges[:-1], edges[1:]
-        real = kind[starts] > 0
-        starts, ends = starts[real], ends[real]
+        part = data[at:stop].tobytes()
+        inside = np.zeros(len(part) + 2, np.int8)
+        inside[1:-1] = np.frombuffer(part.translate(TERM_BYTES.tobytes()), np.int8)
+        step = np.diff(inside)
+        starts, ends = np.flatnonzero(step > 0), np.flatnonzero(step < 0)
+        # A text that begins inside a run of letters cuts it in two.
+        first = offsets[(offsets > at) & (offsets < stop)] - at
+        first = _distinct(first[(inside[first] > 0) & (inside[first + 1] > 0)])
+        if len(first):
+            starts, ends = np.sort(np.append(starts, first)), np.sort(np.append(ends, first))
         bounds = np.zeros(len(starts) + 1, np.int64)
         np.cumsum(ends - starts, out=bounds[1:])
-        letters = np.ascontiguousarray(_LOWER[part[kind > 0]])
+        letters = part.translate(_LOWER, _OTHER_BYTES)
         found = pa.Array.from_buffers(
             pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(letters)]
         ).dictionary_encode()
@@ -144,7 +151,7 @@ def _level(docs: DataFrame, length: int, previous: int, kept: np.ndarray | None,
         cut = np.zeros(len(known), bool)
         np.logical_or.at(cut, prefix, lengths > length)
         # A document counts once for a prefix, however many of its terms begin with it.
-        pairs = np.unique(owner * max(len(known), 1) + prefix[term])
+        pairs = _distinct(owner * max(len(known), 1) + prefix[term])
         owner, prefix = pairs // max(len(known), 1), pairs % max(len(known), 1)
         return pa.table({
             "slot": _slots(known[prefix], lang[owner]),
@@ -187,11 +194,19 @@ def frequent_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     def count(part: pa.Table) -> pa.Table:
         batch = part.to_batches()[0]
         owner, term, n, _, terms = _survivors(batch, previous, shared.value)
-        rows = pa.array(owner)
+        # Totals per source and term by numbers first; only they need the texts of terms.
+        langs, sources = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+        group = langs.indices.to_numpy() * len(sources.dictionary) + sources.indices.to_numpy()
+        key = group[owner].astype(np.int64) * max(len(terms), 1) + term
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+        starts = np.flatnonzero(np.append(np.ones(min(len(key), 1), bool), key[1:] != key[:-1]))
+        first = pa.array(owner[order[starts]])
         return pa.table({
-            "lang": batch.column("lang").take(rows), "source": batch.column("source").take(rows),
-            "term": terms.take(pa.array(term)).cast(pa.large_string()),
-            "docs": np.ones(len(owner), np.int64), "n": n.astype(np.int64),
+            "lang": batch.column("lang").take(first), "source": batch.column("source").take(first),
+            "term": terms.take(pa.array(term[order[starts]])).cast(pa.large_string()),
+            "docs": np.diff(np.append(starts, len(key))),
+            "n": np.add.reduceat(n[order], starts) if len(starts) else n,
         })
 
     counted = docs.mapInArrow(
