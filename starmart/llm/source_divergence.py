@@ -34,12 +34,12 @@ BITMAP_BITS = 1 << 27
 #: Bits of one value of ``bitmap_construct_agg``.
 _BLOCK_BITS = 1 << 15
 #: Rows that a task gathers before it passes on their totals.
-_HELD_ROWS = 1 << 21
+_HELD_ROWS = 1 << 19
 
 SHARE_SCALE = 1_000_000_000
 SMOOTHING = 5
 #: Terms and sources that are compared at once.
-TERM_BLOCK = 1 << 14
+TERM_BLOCK = 1 << 11
 SOURCE_TILE = 256
 
 
