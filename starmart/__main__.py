@@ -2,8 +2,9 @@
 
     python -m starmart <job> <raw_root> [--out PATH] [--format parquet|csv|show]
 
-``gold_refresh`` takes ``--warehouse PATH`` (and optionally ``--database``) and
-writes every layer there. Other jobs write their result to ``--out`` (replacing
+The refreshes (``gold_refresh``, ``sales_export_refresh``, ``refresh_from_csv``) take
+``--warehouse PATH`` and write every layer there; ``refresh_from_csv`` reads the sales
+export from ``--csv PATH``. ``sales_history`` keeps its versions in ``--history PATH``. Other jobs write their result to ``--out`` (replacing
 it) or print the first rows with ``--format show``.
 """
 
@@ -13,9 +14,7 @@ import argparse
 import inspect
 
 from . import jobs
-from .plans.refresh import Warehouse, refresh
 from .session import build_session
-from .sources.tables import RawTables
 
 
 def available_jobs() -> dict:
@@ -36,16 +35,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("raw_root", help="folder holding <table>.parquet raw inputs")
     parser.add_argument("--out", help="where to write the job's result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "show"])
-    parser.add_argument("--warehouse", help="gold_refresh: folder of the layered tables")
-    parser.add_argument("--database", help="gold_refresh: also register tables in this catalog database")
+    parser.add_argument("--warehouse", help="refreshes: folder of the layered tables")
+    parser.add_argument("--csv", help="refresh_from_csv: folder of the sales export's CSV files")
+    parser.add_argument("--history", help="sales_history: folder of the stored versions")
     parser.add_argument("--master", help="Spark master; omit under spark-submit")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"starmart-{args.job}", master=args.master)
-    if args.job == "gold_refresh" and args.warehouse:
-        result = refresh(spark, RawTables(spark, args.raw_root), Warehouse(spark, args.warehouse, args.database))
-    else:
-        result = registry[args.job](spark, args.raw_root)
+    folders = {"warehouse_root": args.warehouse, "csv_path": args.csv, "history_root": args.history}
+    accepted = inspect.signature(registry[args.job]).parameters
+    given = {name: path for name, path in folders.items() if path}
+    if unknown := given.keys() - accepted.keys():
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
+    result = registry[args.job](spark, args.raw_root, **given)
     if args.format == "show" or not args.out:
         result.show(50, truncate=False)
     elif args.format == "csv":

@@ -17,7 +17,8 @@ from .plans import profiles as P
 from .plans import reports as R
 from .plans.gold import release_date_bounds as _release_date_bounds
 from .plans.mart import Mart
-from .plans.refresh import Warehouse, refresh
+from .plans.history import SalesHistory
+from .plans.refresh import Warehouse, refresh, refresh_from, refresh_with_exports
 from .session import scratch_path
 from .sources.csv_files import read_sales_csv
 from .sources.csv_lines import bad_rows, good_rows, parse_lines
@@ -73,6 +74,15 @@ def sales_correction_audit(spark: SparkSession, root: str) -> DataFrame:
                                     I.csv_good_rows_with_landing(raw.sales_csv_lines()))
 
 
+def sales_history(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
+    """Every version of each sales row, after adding the export files to the history stored at ``history_root``."""
+    raw = RawTables(spark, root)
+    history = SalesHistory(spark, history_root or scratch_path(spark, "sales-history"))
+    history.add_original(L.bronze_sales(raw.title_sales()))
+    history.add_exports(raw.sales_csv_lines())
+    return history.versions()
+
+
 def silver_sales(spark: SparkSession, root: str) -> DataFrame:
     return Mart(spark, root).silver_sales
 
@@ -159,10 +169,26 @@ def fact_game_stats(spark: SparkSession, root: str) -> DataFrame:
     return Mart(spark, root).fact_game_stats
 
 
+def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
+    return Warehouse(spark, root or scratch_path(spark, "warehouse"))
+
+
 def gold_refresh(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Rebuild every layer under ``warehouse_root`` (a new folder under the checkpoint root by default)."""
-    target = warehouse_root or scratch_path(spark, "warehouse")
-    return refresh(spark, RawTables(spark, root), Warehouse(spark, target))
+    return refresh(spark, RawTables(spark, root), _warehouse(spark, warehouse_root))
+
+
+def sales_export_refresh(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Merge the CSV export files into the stored sales, rebuild every layer and report rows and unit sales."""
+    return refresh_with_exports(RawTables(spark, root), _warehouse(spark, warehouse_root))
+
+
+def refresh_from_csv(spark: SparkSession, root: str, csv_path: str, warehouse_root: str | None = None) -> DataFrame:
+    """Rebuild every layer from a whole sales export in CSV files and report rows and unit sales.
+
+    The catalog and popularity tables are read from ``root``.
+    """
+    return refresh_from(RawTables(spark, root), _warehouse(spark, warehouse_root), read_sales_csv(spark, csv_path))
 
 
 # ------------------------------------------------------------ reports over gold

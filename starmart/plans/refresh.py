@@ -1,24 +1,29 @@
 """The full refresh: bronze, silver and gold rebuilt in dependency order.
 
-Every table is replaced whole. Each layer is read back from what the previous
-step wrote, so a step's plan is short and a rerun after a stop at any point
-recomputes the same contents (dimension keys derive from member values, so
-they also come out the same). The silver catalog's fail rules are checked
-before its table is replaced; a violation stops the refresh and leaves the
-previous silver catalog and everything after it untouched.
+Every table is replaced whole, and all of them at once: a refresh writes a new
+release beside the one in use and switches to it at the end. Readers never see
+half a refresh, a stop at any point leaves the old tables in use, and a rerun
+builds the same contents (dimension keys derive from member values, so they
+also come out the same). Each layer is read back from what the previous step
+wrote, so a step's plan is short. A violated rule of the silver catalog or an
+unsound star stops the refresh before the switch.
 """
 
 from __future__ import annotations
 
 import logging
+from importlib import resources
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import RawTables, create_view, materialize, overwrite_table
+from ..sources.csv_lines import bad_rows, parse_lines
+from ..sources.tables import RawTables, overwrite_table, publish_view
 from . import gold as G
 from . import layers as L
 from . import reports as R
+from .history import SalesHistory
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +34,12 @@ REPORTED_TABLES = [
 PERFORMANCE_VIEW = "game_performance_data"
 
 
+# Measure reported beside the row counts of the tables that have it.
+UNIT_SALES = "global_sales"
+
 # Layer tag and description of every table the refresh writes.
 TABLE_INFO = {
+    "sales_quarantine": ("bronze", "Lines of sales export files that cannot be parsed, with the reason"),
     "bronze_sales": ("bronze", "Sales export as landed, missing markers as NULL"),
     "silver_sales_rule_counts": ("silver", "Violations per silver sales quality rule"),
     "sales_rejects": ("silver", "Sales rows dropped by a quality rule, with the rules they break"),
@@ -46,84 +55,173 @@ TABLE_INFO = {
 }
 
 
+class Release:
+    """The tables of one refresh, readable by its own steps until they replace those in use."""
+
+    def __init__(self, warehouse: Warehouse, number: int):
+        self.warehouse = warehouse
+        self.number = number
+        self.tables: list[str] = []
+
+    def path(self, name: str) -> str:
+        return self.warehouse.release_path(name, self.number)
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        overwrite_table(df, self.path(name))
+        self.tables.append(name)
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        return self.warehouse.spark.read.parquet(self.path(name))
+
+    def gold(self) -> G.Gold:
+        return _gold(self)
+
+    def switch(self) -> None:
+        """Put all tables of this release in use at once, then point the catalog's views at them."""
+        self.warehouse.put_in_use(self.number, self.tables)
+
+
 class Warehouse:
-    """Layered Parquet tables under one folder: ``<root>/<table>``.
+    """Layered Parquet tables under one folder, in releases.
 
-    With ``database`` set, each table is also registered in the session
-    catalog as ``database.table`` with its layer (``quality``) and comment.
+    A table's rows lie in ``<root>/<table>/slot=0`` or ``slot=1``. Refreshes use the slots in
+    turn, so the release in use stays whole while the next one is written, and at most two are
+    stored. ``<root>/_releases`` lists the releases put in use; adding a row to it is the switch.
+
+    Each table is also a view ``database.table`` of the session catalog, with its layer
+    (``quality``) and comment. With a persistent catalog, later applications see them too.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str = "starmart"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        if self.database:
+    def release_path(self, name: str, number: int) -> str:
+        return f"{self.root}/{name}/slot={number % 2}"
+
+    def _in_use(self) -> int:
+        """Number of the release in use; 0 before the first."""
+        try:
+            releases = self.spark.read.schema("release bigint, tables array<string>").parquet(f"{self.root}/_releases")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0
+        return releases.agg(F.max("release")).first()[0] or 0
+
+    def next_release(self) -> Release:
+        return Release(self, self._in_use() + 1)
+
+    def put_in_use(self, number: int, tables: list[str]) -> None:
+        row = self.spark.createDataFrame([(number, tables)], "release bigint, tables array<string>")
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_releases")
+        self.publish(tables)
+
+    def publish(self, tables: list[str]) -> None:
+        """Make the tables in use, and the performance report over them, views of the catalog."""
+        for name in tables:
             layer, comment = TABLE_INFO.get(name, ("", name))
-            return materialize(self.spark, df, self.database, name, self.path(name), comment, {"quality": layer})
-        overwrite_table(df, self.path(name))
-        return self.read(name)
+            publish_view(self.spark, self.database, name, f"SELECT * FROM parquet.`{self._path(name)}`",
+                         self.root, comment, {"quality": layer})
+        if "fact_game_stats" in tables:
+            text = resources.files(f"{__package__}.views").joinpath(f"{PERFORMANCE_VIEW}.sql").read_text(encoding="utf-8")
+            publish_view(self.spark, self.database, PERFORMANCE_VIEW, text.format(database=f"`{self.database}`"),
+                         self.root, "Commercial, quality, hype and engagement scores per release", {"quality": "gold"})
+
+    def _path(self, name: str) -> str:
+        return self.release_path(name, self._in_use())
 
     def read(self, name: str) -> DataFrame:
-        if self.database:
-            return self.spark.table(f"`{self.database}`.`{name}`")
-        return self.spark.read.parquet(self.path(name))
+        """A table of the release in use."""
+        return self.spark.read.parquet(self._path(name))
 
     def gold(self) -> G.Gold:
-        """The written star schema, for running reports over materialised tables."""
-        return G.Gold(
-            fact=self.read("fact_game_stats"), dim_game=self.read("dim_game"),
-            dim_platform=self.read("dim_platform"), dim_genre=self.read("dim_genre"),
-            dim_publisher=self.read("dim_publisher"), dim_date=self.read("dim_date"),
-        )
+        """The star schema in use, for running reports over stored tables."""
+        return _gold(self)
 
 
-def refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> DataFrame:
-    """Rebuild every layer and return ``table_name, row_count`` for the written tables and view."""
-    bronze_sales = warehouse.write("bronze_sales", L.bronze_sales(raw.title_sales()))
+def _gold(tables: Warehouse | Release) -> G.Gold:
+    return G.Gold(
+        fact=tables.read("fact_game_stats"), dim_game=tables.read("dim_game"),
+        dim_platform=tables.read("dim_platform"), dim_genre=tables.read("dim_genre"),
+        dim_publisher=tables.read("dim_publisher"), dim_date=tables.read("dim_date"),
+    )
+
+
+def _build(raw: RawTables, release: Release, bronze: DataFrame) -> None:
+    """Write every table from bronze sales on into a release, and check it."""
+    bronze_sales = release.write("bronze_sales", bronze)
 
     candidates = L.sales_candidates(bronze_sales)
-    warehouse.write("silver_sales_rule_counts", L.SALES_RULES.violation_counts(candidates))
-    warehouse.write("sales_rejects", L.sales_rejects(bronze_sales))
-    silver_sales = warehouse.write("silver_sales", L.silver_sales(bronze_sales))
+    release.write("silver_sales_rule_counts", L.SALES_RULES.violation_counts(candidates))
+    release.write("sales_rejects", L.sales_rejects(bronze_sales))
+    silver_sales = release.write("silver_sales", L.silver_sales(bronze_sales))
 
-    catalog = raw.catalog_records()
-    best = L.catalog_best_record(catalog, silver_sales)
+    best = L.catalog_best_record(raw.catalog_records(), silver_sales)
     cells = L.popularity_cells(raw.popularity_records()).persist()
-    metrics = [(int(r[0]), r[1]) for r in
-               L.metric_names_for(cells, raw.popularity_types()).orderBy("popularity_type").collect()]
-    wide = L.popularity_wide_for(cells, best, metrics)
-    bronze_catalog = warehouse.write("bronze_catalog", L.bronze_catalog(best, wide, [n for _, n in metrics]))
-    cells.unpersist()
+    try:
+        names = L.metric_names_for(cells, raw.popularity_types()).orderBy("popularity_type").collect()
+        metrics = [(int(r[0]), r[1]) for r in names]
+        wide = L.popularity_wide_for(cells, best, metrics)
+        bronze_catalog = release.write("bronze_catalog", L.bronze_catalog(best, wide, [n for _, n in metrics]))
+    finally:
+        cells.unpersist()
 
     silver_candidates = L.silver_catalog_candidates(bronze_catalog)
     L.CATALOG_RULES.assert_clean(silver_candidates)
-    silver_catalog = warehouse.write("silver_catalog", silver_candidates)
-
-    dim_date = warehouse.write("dim_date", G.dim_date(silver_catalog))
-    dim_platform = warehouse.write("dim_platform", G.dim_platform(silver_sales))
-    dim_genre = warehouse.write("dim_genre", G.dim_genre(silver_sales))
-    dim_publisher = warehouse.write("dim_publisher", G.dim_publisher(silver_sales))
-    dim_game = warehouse.write("dim_game", G.dim_game(silver_sales))
-    fact = warehouse.write("fact_game_stats", G.fact_game_stats(
+    silver_catalog = release.write("silver_catalog", silver_candidates)
+
+    release.write("dim_date", G.dim_date(silver_catalog))
+    dim_platform = release.write("dim_platform", G.dim_platform(silver_sales))
+    dim_genre = release.write("dim_genre", G.dim_genre(silver_sales))
+    dim_publisher = release.write("dim_publisher", G.dim_publisher(silver_sales))
+    dim_game = release.write("dim_game", G.dim_game(silver_sales))
+    release.write("fact_game_stats", G.fact_game_stats(
         silver_sales, silver_catalog, dim_game, dim_platform, dim_genre, dim_publisher))
 
-    gold = G.Gold(fact=fact, dim_game=dim_game, dim_platform=dim_platform, dim_genre=dim_genre,
-                  dim_publisher=dim_publisher, dim_date=dim_date)
-    integrity = {r["check"]: r["violations"] for r in R.star_integrity_check(gold).collect()}
+    integrity = {r["check"]: r["violations"] for r in R.star_integrity_check(release.gold()).collect()}
     if any(integrity.values()):
         raise RuntimeError(f"star schema integrity violated: {integrity}")
-    view = create_view(spark, PERFORMANCE_VIEW, R.game_performance_data(gold))
 
+
+def _report(warehouse: Warehouse, names: list[str]) -> DataFrame:
+    """``table_name, row_count, unit_sales`` of tables in use and of the performance view."""
     counts = []
-    for name in REPORTED_TABLES:
-        df = view if name == PERFORMANCE_VIEW else warehouse.read(name)
-        counts.append((name, df.count()))
+    for name in names:
+        df = warehouse.spark.table(f"`{warehouse.database}`.`{name}`") if name == PERFORMANCE_VIEW else warehouse.read(name)
+        units = F.coalesce(F.sum(UNIT_SALES), F.lit(0)) if name in ("silver_sales", "fact_game_stats") else F.lit(None)
+        counts.append((name, *df.agg(F.count(F.lit(1)), units.cast("bigint")).first()))
         log.info("table %s: %d rows", name, counts[-1][1])
-    return spark.createDataFrame(counts, "table_name string, row_count bigint").select(
-        "table_name", F.col("row_count").cast("bigint")
-    )
+    return warehouse.spark.createDataFrame(counts, "table_name string, row_count bigint, unit_sales bigint")
+
+
+def refresh_from(raw: RawTables, warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
+    """Rebuild every layer from the given bronze sales; ``table_name, row_count, unit_sales`` of each table."""
+    release = warehouse.next_release()
+    _build(raw, release, bronze)
+    release.switch()
+    return _report(warehouse, REPORTED_TABLES)
+
+
+def refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> DataFrame:
+    """Rebuild every layer from the landed export; ``table_name, row_count`` of the tables and the view."""
+    return refresh_from(raw, warehouse, L.bronze_sales(raw.title_sales())).drop("unit_sales")
+
+
+def refresh_with_exports(raw: RawTables, warehouse: Warehouse) -> DataFrame:
+    """Merge the CSV export files into the stored sales and rebuild every layer from them.
+
+    The stored history keeps what each file said, so files can come in any order, again, or
+    after a stop; bronze sales are always the latest version of each Rank.
+    """
+    lines = raw.sales_csv_lines()
+    history = SalesHistory(warehouse.spark, f"{warehouse.root}/sales_history")
+    history.add_original(L.bronze_sales(raw.title_sales()))
+    history.add_exports(lines)
+    release = warehouse.next_release()
+    release.write("sales_quarantine", bad_rows(parse_lines(lines)))
+    _build(raw, release, history.current())
+    release.switch()
+    return _report(warehouse, ["sales_quarantine", *REPORTED_TABLES])

@@ -1,8 +1,8 @@
 """Sales exports delivered as CSV files.
 
-Spark's CSV reader parses the files in parallel (one task per file split)
-under the declared export schema; quoted fields with embedded commas and
-doubled quotes are handled by the reader. The reader accepts one null token,
+Spark's CSV reader parses the files in parallel (a task reads whole files, since
+quoted fields may hold line breaks) under the declared export schema; quoted
+fields with embedded commas and doubled quotes are handled by the reader. The reader accepts one null token,
 so the missing-value marker ``N/A`` is given as that token; NaN in number
 columns and empty text fields are turned into NULL afterwards, leaving every
 missing value NULL. Text is otherwise kept verbatim, surrounding spaces
@@ -35,6 +35,7 @@ def read_sales_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> D
         .option("nanValue", "NaN")
         .option("encoding", encoding)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
         .csv(path)
     )
     typed = null_missing_markers(df.select(*SALES_COLUMNS), MISSING_TOKEN)

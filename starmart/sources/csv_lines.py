@@ -28,8 +28,9 @@ from .tables import SALES_COLUMNS
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|'
 LINE_GRAMMAR = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 FIELD_PATTERN = rf",({_FIELD})"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
+# \z, unlike $, doesn't match before a final line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 
 NUMERIC_FIELDS = ["Year", "NA_Sales", "EU_Sales", "JP_Sales", "Other_Sales", "Global_Sales"]
 TEXT_FIELDS = ["Name", "Platform", "Genre", "Publisher"]

@@ -125,36 +125,20 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def materialize(
-    spark: SparkSession,
-    df: DataFrame,
-    database: str,
-    name: str,
-    location: str,
-    comment: str,
-    properties: dict[str, str] | None = None,
-) -> DataFrame:
-    """Replace catalog table ``database.name`` (stored at ``location``) and tag it.
-
-    The table's comment and properties (for example its layer) are set after
-    the data is written, so a reader never sees a tagged but empty table.
+def publish_view(
+    spark: SparkSession, database: str, name: str, query: str, root: str, comment: str, properties: dict[str, str]
+) -> None:
+    """Create or replace the catalog view ``database.name`` with a comment and properties.
+
+    The view keeps the query, not its rows, so it always shows what its tables hold. The
+    database is created with its folder under ``root`` if it doesn't exist.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_sql_text(location.rsplit('/', 1)[0] + '/_catalog')}")
-    qualified = f"`{database}`.`{name}`"
-    df.write.mode("overwrite").option("path", location).saveAsTable(f"{database}.{name}")
-    props = {"comment": comment, **(properties or {})}
-    assignments = ", ".join(f"{_sql_text(k)} = {_sql_text(v)}" for k, v in props.items())
-    spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({assignments})")
-    return spark.table(qualified)
+    tags = ", ".join(f"{_sql_text(k)} = {_sql_text(v)}" for k, v in properties.items())
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_sql_text(root + '/_catalog')}")
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` COMMENT {_sql_text(comment)} TBLPROPERTIES ({tags}) AS {query}")
 
 
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     """Expose DataFrames as temporary views, so ad-hoc SQL can join them by name."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-
-
-def create_view(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Publish ``df`` as a replaceable view and return the view's scan."""
-    df.createOrReplaceTempView(name)
-    return spark.table(name)

@@ -67,7 +67,9 @@ class CsvDropIngest:
         return done.filter(F.col(BATCH_COLUMN) != batch_id).select("file_name", "line_no")
 
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
-        fresh = lines.join(self._done_before(batch_id), ["file_name", "line_no"], "left_anti")
+        # A file that landed twice may have both copies in one batch.
+        once = lines.dropDuplicates(["file_name", "line_no"])
+        fresh = once.join(self._done_before(batch_id), ["file_name", "line_no"], "left_anti")
         parsed = parse_lines(fresh).persist()
         try:
             write_batch(good_rows(parsed), batch_id, self.paths.bronze)
