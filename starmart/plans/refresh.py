@@ -37,6 +37,8 @@ PERFORMANCE_VIEW = "game_performance_data"
 # Measure reported beside the row counts of the tables that have it.
 UNIT_SALES = "global_sales"
 
+RELEASES_SCHEMA = "release bigint, tables array<string>"
+
 # Layer tag and description of every table the refresh writes.
 TABLE_INFO = {
     "sales_quarantine": ("bronze", "Lines of sales export files that cannot be parsed, with the reason"),
@@ -56,30 +58,48 @@ TABLE_INFO = {
 
 
 class Release:
-    """The tables of one refresh, readable by its own steps until they replace those in use."""
+    """The tables of one refresh of a warehouse, in use or still being written."""
 
     def __init__(self, warehouse: Warehouse, number: int):
         self.warehouse = warehouse
         self.number = number
-        self.tables: list[str] = []
+        self.written: list[str] = []
 
     def path(self, name: str) -> str:
-        return self.warehouse.release_path(name, self.number)
+        return f"{self.warehouse.root}/{name}/slot={self.number % 2}"
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         overwrite_table(df, self.path(name))
-        self.tables.append(name)
+        self.written.append(name)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         return self.warehouse.spark.read.parquet(self.path(name))
 
     def gold(self) -> G.Gold:
-        return _gold(self)
-
-    def switch(self) -> None:
-        """Put all tables of this release in use at once, then point the catalog's views at them."""
-        self.warehouse.put_in_use(self.number, self.tables)
+        """The star schema of this release, for running reports over stored tables."""
+        return G.Gold(
+            fact=self.read("fact_game_stats"), dim_game=self.read("dim_game"),
+            dim_platform=self.read("dim_platform"), dim_genre=self.read("dim_genre"),
+            dim_publisher=self.read("dim_publisher"), dim_date=self.read("dim_date"),
+        )
+
+    def put_in_use(self) -> None:
+        """Replace all tables in use by those of this release, then point the catalog's views at them."""
+        spark = self.warehouse.spark
+        row = spark.createDataFrame([(self.number, self.written)], RELEASES_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.warehouse.releases_path)
+        self.publish()
+
+    def publish(self) -> None:
+        """Make the tables, and the performance report over them, views of the catalog."""
+        spark, database, root = self.warehouse.spark, self.warehouse.database, self.warehouse.root
+        for name in self.written:
+            layer, comment = TABLE_INFO[name]
+            publish_view(spark, database, name, f"SELECT * FROM parquet.`{self.path(name)}`", root, comment, {"quality": layer})
+        text = resources.files(f"{__package__}.views").joinpath(f"{PERFORMANCE_VIEW}.sql").read_text(encoding="utf-8")
+        publish_view(spark, database, PERFORMANCE_VIEW, text.format(database=f"`{database}`"), root,
+                     "Commercial, quality, hype and engagement scores per release", {"quality": "gold"})
 
 
 class Warehouse:
@@ -97,57 +117,36 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.releases_path = f"{self.root}/_releases"
 
-    def release_path(self, name: str, number: int) -> str:
-        return f"{self.root}/{name}/slot={number % 2}"
-
-    def _in_use(self) -> int:
-        """Number of the release in use; 0 before the first."""
+    def in_use(self) -> Release:
+        """The release that readers should see."""
         try:
-            releases = self.spark.read.schema("release bigint, tables array<string>").parquet(f"{self.root}/_releases")
+            releases = self.spark.read.schema(RELEASES_SCHEMA).parquet(self.releases_path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return 0
-        return releases.agg(F.max("release")).first()[0] or 0
+            return Release(self, 0)
+        latest = releases.agg(F.max_by(F.struct("release", "tables"), "release").alias("latest")).first()["latest"]
+        release = Release(self, latest["release"])
+        release.written = latest["tables"]
+        return release
 
     def next_release(self) -> Release:
-        return Release(self, self._in_use() + 1)
-
-    def put_in_use(self, number: int, tables: list[str]) -> None:
-        row = self.spark.createDataFrame([(number, tables)], "release bigint, tables array<string>")
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_releases")
-        self.publish(tables)
-
-    def publish(self, tables: list[str]) -> None:
-        """Make the tables in use, and the performance report over them, views of the catalog."""
-        for name in tables:
-            layer, comment = TABLE_INFO.get(name, ("", name))
-            publish_view(self.spark, self.database, name, f"SELECT * FROM parquet.`{self._path(name)}`",
-                         self.root, comment, {"quality": layer})
-        if "fact_game_stats" in tables:
-            text = resources.files(f"{__package__}.views").joinpath(f"{PERFORMANCE_VIEW}.sql").read_text(encoding="utf-8")
-            publish_view(self.spark, self.database, PERFORMANCE_VIEW, text.format(database=f"`{self.database}`"),
-                         self.root, "Commercial, quality, hype and engagement scores per release", {"quality": "gold"})
-
-    def _path(self, name: str) -> str:
-        return self.release_path(name, self._in_use())
+        """An empty release that replaces the one in use once it is complete."""
+        current = self.in_use()
+        if current.number:
+            # A stop between the switch and the views of the last refresh left these behind.
+            current.publish()
+        return Release(self, current.number + 1)
 
     def read(self, name: str) -> DataFrame:
         """A table of the release in use."""
-        return self.spark.read.parquet(self._path(name))
+        return self.in_use().read(name)
 
     def gold(self) -> G.Gold:
-        """The star schema in use, for running reports over stored tables."""
-        return _gold(self)
-
-
-def _gold(tables: Warehouse | Release) -> G.Gold:
-    return G.Gold(
-        fact=tables.read("fact_game_stats"), dim_game=tables.read("dim_game"),
-        dim_platform=tables.read("dim_platform"), dim_genre=tables.read("dim_genre"),
-        dim_publisher=tables.read("dim_publisher"), dim_date=tables.read("dim_date"),
-    )
+        """The star schema in use."""
+        return self.in_use().gold()
 
 
 def _build(raw: RawTables, release: Release, bronze: DataFrame) -> None:
@@ -186,23 +185,24 @@ def _build(raw: RawTables, release: Release, bronze: DataFrame) -> None:
         raise RuntimeError(f"star schema integrity violated: {integrity}")
 
 
-def _report(warehouse: Warehouse, names: list[str]) -> DataFrame:
-    """``table_name, row_count, unit_sales`` of tables in use and of the performance view."""
+def _report(release: Release, names: list[str]) -> DataFrame:
+    """``table_name, row_count, unit_sales`` of a release's tables and of the performance view."""
+    spark, database = release.warehouse.spark, release.warehouse.database
     counts = []
     for name in names:
-        df = warehouse.spark.table(f"`{warehouse.database}`.`{name}`") if name == PERFORMANCE_VIEW else warehouse.read(name)
+        df = spark.table(f"`{database}`.`{name}`") if name == PERFORMANCE_VIEW else release.read(name)
         units = F.coalesce(F.sum(UNIT_SALES), F.lit(0)) if name in ("silver_sales", "fact_game_stats") else F.lit(None)
         counts.append((name, *df.agg(F.count(F.lit(1)), units.cast("bigint")).first()))
         log.info("table %s: %d rows", name, counts[-1][1])
-    return warehouse.spark.createDataFrame(counts, "table_name string, row_count bigint, unit_sales bigint")
+    return spark.createDataFrame(counts, "table_name string, row_count bigint, unit_sales bigint")
 
 
 def refresh_from(raw: RawTables, warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Rebuild every layer from the given bronze sales; ``table_name, row_count, unit_sales`` of each table."""
     release = warehouse.next_release()
     _build(raw, release, bronze)
-    release.switch()
-    return _report(warehouse, REPORTED_TABLES)
+    release.put_in_use()
+    return _report(release, REPORTED_TABLES)
 
 
 def refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> DataFrame:
@@ -223,5 +223,5 @@ def refresh_with_exports(raw: RawTables, warehouse: Warehouse) -> DataFrame:
     release = warehouse.next_release()
     release.write("sales_quarantine", bad_rows(parse_lines(lines)))
     _build(raw, release, history.current())
-    release.switch()
-    return _report(warehouse, ["sales_quarantine", *REPORTED_TABLES])
+    release.put_in_use()
+    return _report(release, ["sales_quarantine", *REPORTED_TABLES])

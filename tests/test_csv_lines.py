@@ -84,3 +84,11 @@ def test_very_long_fields_and_lines(spark):
     parsed = parse_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string, landed_at timestamp"))
     assert {r.Rank: r.Name for r in good_rows(parsed).collect()} == {1: "a" * 100_000, 2: '"' * 50_000, 3: "plain"}
     assert [(r.line_no, r.reason) for r in bad_rows(parsed).collect()] == [(9, "field_count")]
+
+
+def test_numbers_end_where_their_text_ends(spark):
+    # $ would also match before a final line separator, next line or carriage return.
+    for ending in (" ", "\u0085", "\r\r"):
+        line = "1,A,Wii,2006,Sports,Acme,1,1,1,1,4.5" + ending
+        lines = spark.createDataFrame([("f", 2, line, None)], "file_name string, line_no long, line string, landed_at timestamp")
+        assert [r.reason for r in parse_lines(lines).collect()] == ["bad_number"]
