@@ -15,6 +15,7 @@ from .plans import layers as L
 from .plans import models as M
 from .plans import profiles as P
 from .plans import reports as R
+from .plans import titles as T
 from .plans.gold import release_date_bounds as _release_date_bounds
 from .plans.mart import Mart
 from .plans.history import SalesHistory
@@ -250,6 +251,26 @@ def popularity_type_coverage(spark: SparkSession, root: str) -> DataFrame:
     return R.popularity_type_coverage(m.bronze_catalog, m.score_names)
 
 
+# ------------------------------------------------------------ single titles
+
+
+def comparable_titles(spark: SparkSession, root: str) -> DataFrame:
+    """The five titles of its genre most like each scored title, with their sales."""
+    m = Mart(spark, root)
+    return T.comparable_titles(m.named_fact, m.scored_catalog)
+
+
+def title_interest_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Whether players' interest in each sold title rises or falls."""
+    m = Mart(spark, root)
+    return T.title_interest_trend(m.interest, m.catalog_best_record)
+
+
+def sequel_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Sales of each title of a series against the title before it."""
+    return T.sequel_performance(Mart(spark, root).named_fact)
+
+
 # ------------------------------------------------------------ profiles
 
 

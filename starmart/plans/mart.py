@@ -15,6 +15,7 @@ from ..session import reuse
 from ..sources.tables import RawTables
 from . import gold as G
 from . import layers as L
+from .titles import interest_measurements
 
 
 class Mart:
@@ -97,9 +98,22 @@ class Mart:
         return self._scored(self.catalog_best_record)
 
     def _scored(self, records: DataFrame) -> DataFrame:
+        return L.silver_catalog_candidates(self._with_scores(records))
+
+    def _with_scores(self, records: DataFrame) -> DataFrame:
         wide = L.popularity_wide_named(
             L.popularity_cells(self.raw.popularity_records()), self.raw.popularity_types(), L.GOLD_SCORES)
-        return L.silver_catalog_candidates(L.bronze_catalog(records, wide, L.GOLD_SCORES))
+        return L.bronze_catalog(records, wide, L.GOLD_SCORES)
+
+    @cached_property
+    def scored_catalog(self) -> DataFrame:
+        """Bronze catalog rows with only the scores gold reads, missing ones NULL."""
+        return self._with_scores(self.catalog_best_record)
+
+    @cached_property
+    def interest(self) -> DataFrame:
+        """Want-to-play and played measurements of sold titles."""
+        return interest_measurements(self.raw.popularity_records(), self.raw.popularity_types(), self.catalog_best_record)
 
     # gold
     @cached_property
