@@ -14,6 +14,7 @@ from .plans import ingest as I
 from .plans import layers as L
 from .plans import models as M
 from .plans import profiles as P
+from .plans import publishers as B
 from .plans import reports as R
 from .plans import titles as T
 from .plans.gold import release_date_bounds as _release_date_bounds
@@ -266,6 +267,11 @@ def title_interest_trend(spark: SparkSession, root: str) -> DataFrame:
     return T.title_interest_trend(m.interest, m.catalog_best_record)
 
 
+def interest_before_play(spark: SparkSession, root: str) -> DataFrame:
+    """How much a title was wanted when players' interest in playing it was measured."""
+    return T.interest_before_play(Mart(spark, root).interest)
+
+
 def sequel_performance(spark: SparkSession, root: str) -> DataFrame:
     """Sales of each title of a series against the title before it."""
     return T.sequel_performance(Mart(spark, root).named_fact)
@@ -314,6 +320,11 @@ def publisher_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return P.publisher_name_variants(RawTables(spark, root).title_sales())
 
 
+def publisher_identities(spark: SparkSession, root: str) -> DataFrame:
+    """One shared name for all spellings of each publisher."""
+    return B.publisher_identities(Mart(spark, root).bronze_sales)
+
+
 def name_mismatch_candidates(spark: SparkSession, root: str) -> DataFrame:
     m = Mart(spark, root)
     return P.name_mismatch_candidates(m.silver_sales, m.raw.catalog_records())

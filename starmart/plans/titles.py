@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import MICROS_PER_DAY, percent
+from ..operators.latest import with_latest_before
 from ..operators.neighbours import nearest_in_group
 from ..session import reuse
 from . import layers as L
@@ -70,6 +71,18 @@ def title_interest_trend(interest: DataFrame, best: DataFrame) -> DataFrame:
     )
 
 
+def interest_before_play(interest: DataFrame) -> DataFrame:
+    """Each played score with the want-to-play score last measured before it for the same title."""
+    wanted = F.struct(F.col("id").alias("wanted_id"), F.col("calculated_at").alias("wanted_at"),
+                      F.col("score").alias("want_to_play_score"))
+    paired = with_latest_before(
+        interest, "game_id", "calculated_at", "id", F.col("metric") == "want_to_play_score", wanted, "wanted")
+    return paired.select(
+        F.col("id").alias("played_id"), "game_id", F.col("calculated_at").alias("played_at"),
+        F.col("score").alias("played_score"), "wanted.*",
+    )
+
+
 def series_name(title: Column) -> Column:
     """A title without what follows its first colon and without a number at its end.
 
