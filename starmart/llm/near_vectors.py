@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.components import connected_components
+from starmart.operators.components import connected_components
 from starmart.session import reuse
 
 DIRECTIONS = 24
@@ -30,6 +30,8 @@ LEAF = 2048
 TILE = 4096
 SAMPLE = 20_000
 _ROWS = 256
+#: Pairs whose cosines are computed at once.
+_PAIRS = 1 << 15
 
 
 def needed_collisions(directions: int = DIRECTIONS, window: float = WINDOW, recall: float = RECALL) -> int:
@@ -123,10 +125,15 @@ def _links_within(threshold: float, bounds: dict[int, list], width: float):
             hits = np.zeros((rows.stop - start, len(node) - first), np.int8)
             for column in columns:
                 hits += np.abs(column[rows, None] - column[None, first:]) <= width
-            near = (hits >= needed) & (unit[rows] @ unit[first:].T >= threshold)
-            i, k = np.nonzero(near)
+            i, k = np.nonzero(hits >= needed)
             i, k = i + start, k + first
-            mine = i < k if x == y else np.ones(len(i), bool)
+            if x == y:
+                i, k = i[i < k], k[i < k]
+            near = [np.einsum("ij,ij->i", unit[i[at : at + _PAIRS]], unit[k[at : at + _PAIRS]]) >= threshold
+                    for at in range(0, len(i), _PAIRS)]
+            near = np.concatenate([np.zeros(0, bool), *near])
+            i, k = i[near], k[near]
+            mine = np.ones(len(i), bool)
             for j, low, high in box:  # a pair in several leaves counts in that of its midpoint
                 middle = (values[i, j].astype(np.float64) + values[k, j]) / 2
                 mine &= (middle > low) & (middle <= high)
@@ -161,7 +168,9 @@ def near_groups(
     and ``component`` (the smallest id reachable). Rows whose label or vector is null,
     whose vector is zero or empty or has null or non-finite components link with
     nothing, nor do vectors of different dimensions. Equal vectors are compared once
-    and counted as often as they occur. An empty table gives an empty result.
+    and counted as often as they occur. Rows with a null id take no part in links.
+    Different vectors that share an id are treated as one: their groups are joined and
+    their links added up. An empty table gives an empty result.
 
     The leaves are fitted on at most ``sample`` vectors; all vectors are searched. A
     leaf that stays large, such as a big group of near-duplicates, is compared in

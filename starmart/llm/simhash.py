@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.components import connected_components
+from starmart.operators.components import connected_components
 from starmart.session import reuse
 
 SEED = 42
