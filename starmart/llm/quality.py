@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.runs import WORDS_AND_MARKS, mix, slices, unit_hashes
+from starmart.llm.runs import WORDS_AND_MARKS, distinct, mix, slices, unit_hashes
 
 WORD_BITS = 20
 PAIR_BITS = 18
@@ -57,7 +57,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts[row] += np.bincount(buckets, minlength=FEATURES + 1)
                 counts[row + 1] += np.bincount(buckets[target[owner + first]], minlength=FEATURES + 1)
                 if row == 0:
-                    owner, buckets = np.divmod(np.unique(owner * FEATURES + buckets), FEATURES)
+                    owner, buckets = np.divmod(distinct(owner * FEATURES + buckets), FEATURES)
     used = np.flatnonzero(counts[2])
     yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *(pa.array(c[used]) for c in counts)], ["bucket", *COUNTS])
 

@@ -46,6 +46,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct numbers, by sorting: ``np.unique`` would build a large hash table of them."""
+    values = np.sort(values)
+    return values[np.append(np.ones(min(len(values), 1), bool), values[1:] != values[:-1])]
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes end to end and the offsets of its texts; null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.runs import SpanHash, mix, pieces, slices, utf8
+from starmart.llm.runs import SpanHash, distinct, mix, pieces, slices, utf8
 from starmart.session import reuse
 
 #: Letters A-Z and everything outside ASCII form terms.
@@ -43,12 +43,6 @@ TERM_BLOCK = 1 << 11
 SOURCE_TILE = 256
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    """Sorted distinct numbers; by sorting, which for millions of them beats the hashing of ``np.unique``."""
-    values = np.sort(values)
-    return values[np.append(np.ones(min(len(values), 1), bool), values[1:] != values[:-1])]
-
-
 def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Distinct terms of each text: number of the text, of the term, occurrences; and the terms."""
     data, offsets = utf8(texts)
@@ -61,7 +55,7 @@ def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, p
         starts, ends = np.flatnonzero(step > 0), np.flatnonzero(step < 0)
         # A text that begins inside a run of letters cuts it in two.
         first = offsets[(offsets > at) & (offsets < stop)] - at
-        first = _distinct(first[(inside[first] > 0) & (inside[first + 1] > 0)])
+        first = distinct(first[(inside[first] > 0) & (inside[first + 1] > 0)])
         if len(first):
             starts, ends = np.sort(np.append(starts, first)), np.sort(np.append(ends, first))
         bounds = np.zeros(len(starts) + 1, np.int64)
@@ -151,7 +145,7 @@ def _level(docs: DataFrame, length: int, previous: int, kept: np.ndarray | None,
         cut = np.zeros(len(known), bool)
         np.logical_or.at(cut, prefix, lengths > length)
         # A document counts once for a prefix, however many of its terms begin with it.
-        pairs = _distinct(owner * max(len(known), 1) + prefix[term])
+        pairs = distinct(owner * max(len(known), 1) + prefix[term])
         owner, prefix = pairs // max(len(known), 1), pairs % max(len(known), 1)
         return pa.table({
             "slot": _slots(known[prefix], lang[owner]),
