@@ -29,6 +29,7 @@ from .sources.tables import CATALOG_SCHEMA, RawTables
 from .streaming.csv_drops import sales_csv_incremental_ingest
 from .streaming.popularity import (
     approx_daily_active_games,
+    interest_surges,
     popularity_daily_stream,
     popularity_hot_games_window,
     popularity_latest_stream,
@@ -37,6 +38,7 @@ from .streaming.popularity import (
 
 __all__ = [
     "approx_daily_active_games",
+    "interest_surges",
     "popularity_daily_stream",
     "popularity_hot_games_window",
     "popularity_latest_stream",
@@ -76,6 +78,12 @@ def sales_correction_audit(spark: SparkSession, root: str) -> DataFrame:
                                     I.csv_good_rows_with_landing(raw.sales_csv_lines()))
 
 
+def export_distribution_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Export files whose figures are distributed unlike the stored sales: changed units or a partial export."""
+    raw = RawTables(spark, root)
+    return I.export_distribution_shift(L.bronze_sales(raw.title_sales()), good_rows(parse_lines(raw.sales_csv_lines())))
+
+
 def sales_history(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
     """Every version of each sales row, after adding the export files to the history stored at ``history_root``."""
     raw = RawTables(spark, root)
@@ -210,6 +218,7 @@ sales_deciles = _gold_report(R.sales_deciles)
 sales_by_genre = _gold_report(R.sales_by_genre)
 platform_performance = _gold_report(R.platform_performance)
 regional_share = _gold_report(R.regional_share)
+regional_share_intervals = _gold_report(R.regional_share_intervals)
 publisher_performance = _gold_report(R.publisher_performance)
 genre_region_share = _gold_report(R.genre_region_share)
 sales_tiers = _gold_report(R.sales_tiers)

@@ -9,12 +9,17 @@ landing order, gives the same table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.ranking import value_prefix
 from ..sources.csv_lines import parse_lines
 from ..sources.tables import SALES_COLUMNS
 
+FIGURES = ["NA_Sales", "EU_Sales", "JP_Sales", "Other_Sales", "Global_Sales"]
+
 
 def csv_good_rows_with_landing(lines: DataFrame) -> DataFrame:
     """Parsed good CSV rows with ``landed_at`` kept for ordering."""
@@ -56,3 +61,36 @@ def sales_correction_audit(bronze: DataFrame, csv_rows: DataFrame) -> DataFrame:
         (F.col("new_global_sales") - F.col("old_global_sales")).alias("global_change"),
         "restatements",
     )
+
+
+def export_distribution_shift(bronze: DataFrame, csv_rows: DataFrame, level: float = 0.01) -> DataFrame:
+    """Whether the sales figures of an export file are distributed unlike the stored ones.
+
+    Per file and figure, the two-sample Kolmogorov-Smirnov statistic: the greatest gap between
+    the shares of both sides' values up to any number. A file's share changes only at its own
+    values, so the gap is greatest at one of them or just below it, and only their ranks among
+    the stored values are needed. Copies of a stored row count once.
+    """
+    stored = bronze.dropDuplicates(["Rank"]).select(*FIGURES).unpivot([], FIGURES, "measure", "value")
+    landed = csv_rows.select("file_name", *FIGURES).unpivot("file_name", FIGURES, "measure", "value")
+    in_files = value_prefix(landed, "value", ["file_name", "measure"], descending=False)
+    both = stored.withColumn("stored", F.lit(1)).unionByName(
+        in_files.select("measure", "value").distinct().withColumn("stored", F.lit(0)))
+    in_store = value_prefix(both, "value", ["measure"], weight="stored", descending=False)
+
+    sizes = landed.groupBy("file_name", "measure").agg(F.count("value").alias("file_count"))
+    # One row for each of the five figures.
+    stored_sizes = F.broadcast(stored.groupBy("measure").agg(F.count("value").alias("stored_count")))
+    sizes = sizes.join(stored_sizes, "measure", "left").withColumn("stored_count", F.coalesce("stored_count", F.lit(0)))
+    n, m = F.col("file_count"), F.col("stored_count")
+    below = F.try_divide("before", n) - F.try_divide("wbefore", m)
+    up_to = F.try_divide(F.col("before") + F.col("cnt"), n) - F.try_divide(F.col("wbefore") + F.col("wsum"), m)
+    gaps = (
+        in_files.join(in_store.select("measure", "value", "wbefore", "wsum"), ["measure", "value"])
+        .join(sizes, ["file_name", "measure"])
+        .groupBy("file_name", "measure").agg(F.max(F.greatest(F.abs(below), F.abs(up_to))).alias("statistic"))
+    )
+    critical = F.sqrt(F.try_divide(F.lit(math.log(2 / level)) * (n + m), 2 * n * m))
+    return sizes.join(gaps, ["file_name", "measure"], "left").select(
+        "file_name", "measure", "file_count", "stored_count", "statistic", (F.col("statistic") > critical).alias("shifted")
+    )

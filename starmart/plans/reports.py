@@ -20,6 +20,7 @@ from ..operators.ranking import (
     rank_desc_in_group,
     value_prefix,
 )
+from ..operators.resample import resampled_sums
 from ..session import reuse
 from .gold import Gold, NamedFact
 
@@ -136,6 +137,22 @@ def regional_share(gold: Gold | NamedFact) -> DataFrame:
     return region_shares(gold.fact, []).orderBy(F.col("region_sales").desc())
 
 
+def regional_share_intervals(gold: Gold | NamedFact, samples: int = 2_000) -> DataFrame:
+    """Each region's share of unit sales with the interval that holds it in 95 percent of random title mixes.
+
+    Titles are drawn with replacement, as many as there are, each with all its sales; the
+    interval runs from the 2.5th to the 97.5th percentile of the shares in ``samples`` draws.
+    """
+    columns = [c for _, c in REGIONS]
+    # One row per title, read for the shares and for the draws.
+    titles = reuse(gold.fact_with("game").groupBy("game_name").agg(*[F.sum(c).alias(c) for c in columns]))
+    drawn = region_shares(resampled_sums(titles, "game_name", columns, samples), ["sample"])
+    bounds = drawn.groupBy("region").agg(F.percentile("region_share", F.array(F.lit(0.025), F.lit(0.975))).alias("_b"))
+    return region_shares(titles, []).join(bounds, "region", "left").select(
+        "region", "region_share", F.col("_b")[0].alias("share_low"), F.col("_b")[1].alias("share_high")
+    )
+
+
 def publisher_performance(gold: Gold | NamedFact, min_titles: int = 5) -> DataFrame:
     return (
         gold.fact_with("publisher").groupBy("publisher_name")

@@ -22,12 +22,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import utc_day
+from ..plans.layers import metric_name
 from ..plans.profiles import approx_distinct
 from ..session import scratch_path
-from ..sources.tables import POPULARITY_SCHEMA, raw_path, stream_reader
+from ..sources.tables import POPULARITY_SCHEMA, RawTables, raw_path, stream_reader
 from .sinks import BATCH_COLUMN, read_if_written, read_keyed, write_batch
 
 PERIOD_SECONDS = 28 * 86400
+#: A batch's measurements of one period are written by as many tasks as this size asks for.
+ROWS_PER_FILE = 5_000_000
 MEASUREMENTS = "id bigint, game_id bigint, popularity_type bigint, value double, calculated_at timestamp, period bigint"
 
 
@@ -67,9 +70,10 @@ def run_by_period(stream: DataFrame, paths: StreamPaths, summarize: Callable[[Da
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         period = F.floor(F.unix_seconds("calculated_at") / PERIOD_SECONDS).alias("period")
+        files = 1 + batch.count() // ROWS_PER_FILE  # new measurements mostly belong to one period
         (
             batch.select("*", period, F.lit(int(batch_id)).cast("bigint").alias(BATCH_COLUMN))
-            .repartition("period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .repartition("period", F.pmod(F.xxhash64("id"), F.lit(files))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("period", BATCH_COLUMN).parquet(paths.measurements)
         )
         touched = [r.period for r in batch.select(period).distinct().collect()]  # as many as there are months
@@ -142,6 +146,32 @@ def weekly_game_counts(measurements: DataFrame) -> DataFrame:
     return grouped.select(F.col("w.start").alias("window_start"), "game_id", "record_count")
 
 
+def weekly_scores(measurements: DataFrame) -> DataFrame:
+    """Mean value per game in 7-day windows aligned to 1970-01-01 UTC, each measurement once."""
+    grouped = unique_measurements(measurements).groupBy(F.window("calculated_at", "7 days").alias("w"), "game_id").agg(
+        F.avg("value").alias("score")
+    )
+    return grouped.select(F.col("w.start").alias("window_start"), "game_id", "score")
+
+
+def rising_runs(scores: DataFrame, least: int = 3) -> DataFrame:
+    """Longest unbroken runs of at least ``least`` rising weeks of each game.
+
+    A week rises if its score exceeds that of the game's week before by more than rounding
+    can explain. A run starts at the last week that did not rise; weeks without a score are skipped.
+    """
+    order = Window.partitionBy("game_id").orderBy("window_start")  # a game has one row a week
+    previous = F.lag("score").over(order)
+    rises = F.coalesce(F.col("score") > previous + F.abs(previous) * 1e-9, F.lit(False))
+    runs = scores.withColumn("rises", rises).withColumn("run", F.count_if(~F.col("rises")).over(order))
+    found = runs.groupBy("game_id", "run").agg(
+        F.min("window_start").alias("start_week"), F.max("window_start").alias("end_week"),
+        F.count_if("rises").cast("int").alias("rises"),
+        F.min_by("score", "window_start").alias("start_score"), F.max_by("score", "window_start").alias("end_score"),
+    )
+    return found.where(F.col("rises") >= least).drop("run")
+
+
 def daily_active_games(measurements: DataFrame) -> DataFrame:
     """Sketch estimate of distinct games measured per UTC day (repeats do not matter)."""
     grouped = measurements.groupBy(F.window("calculated_at", "1 day").alias("w")).agg(
@@ -191,6 +221,21 @@ def stream_hot_games(spark: SparkSession, source: str, paths: StreamPaths, k: in
     return ranked.select("window_start", F.col("game_rank").cast("int"), "game_id", "record_count")
 
 
+def stream_interest_surges(spark: SparkSession, source: str, metrics: DataFrame, paths: StreamPaths,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Games whose streamed want-to-play scores keep rising from week to week.
+
+    ``metrics`` names the score column of each ``popularity_type``. Late measurements change
+    the mean of their own week, which may join or split runs.
+    """
+    # The list of metrics has a few rows, whatever the number of measurements.
+    wanted = F.broadcast(metrics.where("column_name = 'want_to_play_score'"))
+    measured = read_measurements(spark, source, max_files_per_trigger).where("value IS NOT NULL")
+    run_by_period(measured.join(wanted, "popularity_type", "left_semi"), paths, weekly_scores)
+    return rising_runs(read_keyed(spark, paths.sink, ["window_start", "game_id"],
+                                  "window_start timestamp, game_id bigint, score double"))
+
+
 def stream_active_games(spark: SparkSession, source: str, paths: StreamPaths,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     run_by_period(read_measurements(spark, source, max_files_per_trigger), paths, daily_active_games)
@@ -217,6 +262,13 @@ def popularity_hot_games_window(spark: SparkSession, root: str) -> DataFrame:
     return stream_hot_games(spark, _source(root), StreamPaths.fresh(spark, "popularity-hot"))
 
 
+def interest_surges(spark: SparkSession, root: str) -> DataFrame:
+    """Games that players want more from week to week, at least three times in a row."""
+    types = RawTables(spark, root).popularity_types()
+    metrics = types.select(F.col("id").alias("popularity_type"), metric_name(F.col("id"), F.col("name")).alias("column_name"))
+    return stream_interest_surges(spark, _source(root), metrics, StreamPaths.fresh(spark, "interest-surges"))
+
+
 def approx_daily_active_games(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct games measured per day, from the stream."""
     return stream_active_games(spark, _source(root), StreamPaths.fresh(spark, "popularity-active"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from starmart.sources.csv_lines import good_rows, parse_lines
 from starmart.streaming.csv_drops import CsvDropIngest, IngestPaths
-from starmart.streaming.popularity import StreamPaths, stream_daily_stats, stream_wide_cells
+from starmart.streaming.popularity import StreamPaths, stream_daily_stats, stream_interest_surges, stream_wide_cells
 
 from .conftest import data_root
 
@@ -133,3 +134,32 @@ def test_counts_hold_every_day_when_the_newest_measurements_arrive_first(spark,
     assert {r.day for r in stream_active_games(spark, source, paths[1], max_files_per_trigger=1).collect()} == set(days)
     weeks = pop.select(F.window("calculated_at", "7 days").start.alias("w")).distinct().count()
     assert stream_hot_games(spark, source, paths[2], max_files_per_trigger=1).select("window_start").distinct().count() == weeks
+
+
+def test_surges_after_restarts_and_late_measurements(spark, tmp_path):
+    def week(n, hours=1):
+        return dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc) + dt.timedelta(weeks=n, hours=hours)
+
+    wanted, other = 12, 14
+    batches = [
+        # Game 1 rises over a week without values; game 2 rises twice only; game 3 is measured by another metric.
+        [(1, 1, wanted, 1.0, week(0)), (2, 1, wanted, 2.0, week(1)), (3, 1, wanted, 3.0, week(3)),
+         (4, 2, wanted, 1.0, week(0)), (5, 2, wanted, 2.0, week(1)), (6, 2, wanted, 3.0, week(2)),
+         (7, 2, wanted, 3.0 + 1e-10, week(3))] + [(10 + n, 3, other, float(n), week(n)) for n in range(6)],
+        # A repeated id counts once, so game 1's week 3 stays at 3.0 and week 4 rises.
+        [(3, 1, wanted, 3.0, week(3)), (20, 1, wanted, 4.0, week(4)), (21, 1, wanted, None, week(5)),
+         (22, 4, wanted, 0.0, week(0)), (23, 4, wanted, 1.0, week(1)), (24, 4, wanted, 2.0, week(2)),
+         (25, 4, wanted, 3.0, week(3)), (26, 4, wanted, 4.0, week(4)), (27, 4, wanted, 5.0, week(5)), (28, 4, wanted, 6.0, week(6))],
+        # A late measurement lifts the mean of week 3 above that of week 4, which splits the run of game 4.
+        [(30, 4, wanted, 9.0, week(3, 2))],
+    ]
+    metrics = spark.createDataFrame([(wanted, "want_to_play_score"), (other, "played_score")],
+                                    "popularity_type long, column_name string")
+    paths = StreamPaths(checkpoint=str(tmp_path / "ckpt"), sink=str(tmp_path / "sink"))
+    schema = "id long, game_id long, popularity_type long, value double, calculated_at timestamp"
+    found = []
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "landing" / f"drop={i:03}"))
+        surges = stream_interest_surges(spark, flatten(str(tmp_path / "landing")), metrics, paths)
+        found.append(sorted((r.game_id, r.rises, r.start_score, r.end_score) for r in surges.collect()))
+    assert found == [[], [(1, 3, 1.0, 4.0), (4, 6, 0.0, 6.0)], [(1, 3, 1.0, 4.0), (4, 3, 0.0, 6.0)]]
