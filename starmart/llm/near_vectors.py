@@ -3,9 +3,10 @@
 Unit vectors of cosine c lie sqrt(2 - 2c) apart, so their values on a random
 direction differ by a normal amount of that scale. Each vector is projected on many
 directions. Vectors are ordered along some of them and cut into leaves whose windows
-overlap by the width that near-duplicates need; within a leaf every vector counts the
-directions on which another one falls into its window, and pairs that reach a count
-calibrated for the wanted recall are verified by their cosine in double precision.
+overlap by the width that near-duplicates need. Within a leaf every projection is sorted,
+so the window around a vector is a range of ranks; the ranges that another vector falls
+into are counted, and pairs that reach a count calibrated for the wanted recall are
+verified by their cosine in double precision.
 """
 
 from __future__ import annotations
@@ -104,6 +105,19 @@ def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
 
 
+def _windows(values: np.ndarray, width: float) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per direction, the rank of each vector, the first rank in its window, and how many the window holds."""
+    kind, windows = np.uint16 if len(values) < 1 << 16 else np.uint32, []
+    for column in np.ascontiguousarray(values.T):
+        order = column.argsort(kind="stable")
+        rank = np.empty(len(column), kind)
+        rank[order] = np.arange(len(column))
+        first = np.searchsorted(column[order], column - width, "left")
+        last = np.searchsorted(column[order], column + width, "right")
+        windows.append((rank, first.astype(kind), (last - first).astype(kind)))
+    return windows
+
+
 def _links_within(threshold: float, bounds: dict[int, list], width: float):
     """Function that links the vectors of one group: a leaf and label, or two tiles of one."""
     needed = needed_collisions()
@@ -118,13 +132,13 @@ def _links_within(threshold: float, bounds: dict[int, list], width: float):
         node, copies, unit, values = node[order], copies[order], unit[order], values[order]
         split = int((tile == x).sum()) if x != y else len(node)
         links, root = np.zeros(len(node)), np.arange(len(node))
-        columns = np.ascontiguousarray(values.T)
+        windows = _windows(values, width)
         for start in range(0, split, _ROWS):
             rows = slice(start, min(split, start + _ROWS))
             first = split if x != y else start  # compare with the other tile, or with this row and later ones
             hits = np.zeros((rows.stop - start, len(node) - first), np.int8)
-            for column in columns:
-                hits += np.abs(column[rows, None] - column[None, first:]) <= width
+            for rank, low, size in windows:  # ranks below the window wrap round to large numbers
+                hits += rank[None, first:] - low[rows, None] < size[rows, None]
             i, k = np.nonzero(hits >= needed)
             i, k = i + start, k + first
             if x == y:

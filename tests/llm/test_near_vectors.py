@@ -61,3 +61,11 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_vectors.near_groups(frame).count() == 0
+
+
+def test_windows_are_ranges_of_ranks():
+    values = np.random.default_rng(4).standard_normal((300, 3)).astype(np.float32)
+    values[:40] = values[40]  # ties
+    for column, (rank, low, size) in zip(values.T, near_vectors._windows(values, 0.25)):
+        inside = rank[None, :] - low[:, None] < size[:, None]
+        assert (inside == ((column >= column[:, None] - np.float32(0.25)) & (column <= column[:, None] + np.float32(0.25)))).all()
