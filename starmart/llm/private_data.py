@@ -11,7 +11,7 @@ and strings until no further pattern is trusted.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -93,6 +93,18 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return patterns + [" ".join(before) + " _"] if len(before) == 2 else patterns
 
 
+def merged(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that ``spans`` cover together, in order."""
+    starts, ends = [], []
+    for start, end in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def find_candidates(text: str) -> list[dict]:
     """Identifiers in usual formats, and strings that may be others, with their patterns.
 
@@ -101,13 +113,14 @@ def find_candidates(text: str) -> list[dict]:
     known = find_formats(text)
     out = [(kind, start, end, True) for kind, start, end in known]
     if "@" in text or "(at)" in text or "[at]" in text or _DIGIT.search(text):
-        taken = [(s, e) for _, s, e in known]
+        starts, ends = merged([(s, e) for _, s, e in known])
         for kind, form in _LOOSE.items():
             if kind == "email" and "@" not in text and "at" not in text:
                 continue
             for m in form.finditer(text):
                 start, end = m.span()
-                if not any(s < end and start < e for s, e in taken):
+                at = bisect_right(ends, start)
+                if at == len(ends) or starts[at] >= end:
                     out.append((kind, start, end, False))
     return [
         {"kind": KINDS.index(k), "start": s, "end": e, "known": known, "value": text[s:e].lower(), "patterns": _patterns(text, s, e)}

@@ -1,9 +1,11 @@
 import random
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starmart.llm import private_data
 from starmart.llm.private_data import KINDS, described, find_candidates, find_formats, find_private_data, trusted_patterns, without_overlaps
 from tests.llm.texts import SCHEMA
 
@@ -90,3 +92,23 @@ def test_long_chains_of_contexts_are_followed(spark):
     edges = [(f"p{p}", 3, f"v{v}", v < 10) for p in range(9) for v in range(p, p + 10)]
     trusted = trusted_patterns(spark.createDataFrame(edges, "pattern string, kind int, value string, known boolean"))
     assert {r.pattern for r in trusted.collect()} == {f"p{p}" for p in range(9)}
+
+
+def test_known_spans_block_what_they_overlap():
+    rng = random.Random(6)
+    for _ in range(300):
+        spans = [(s, s + rng.randrange(1, 9)) for s in (rng.randrange(60) for _ in range(rng.randrange(6)))]
+        starts, ends = private_data.merged(spans)
+        covered = {i for s, e in spans for i in range(s, e)}
+        assert covered == {i for s, e in zip(starts, ends) for i in range(s, e)}
+        assert all(e < s for e, s in zip(ends, starts[1:]))
+
+
+def test_long_text_of_many_numbers_takes_linear_time():
+    def seconds(n):
+        text = " ".join(f"call +49 170 {i:07} or 0170 {i:07}" for i in range(n))
+        start = time.process_time()
+        assert len(private_data.find_candidates(text)) >= n
+        return time.process_time() - start
+    seconds(500)
+    assert seconds(16_000) < 20 * seconds(2_000)
