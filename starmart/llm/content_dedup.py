@@ -20,6 +20,9 @@ RANGE_BYTES = 16 << 20
 HEAD_CHARS = 24
 #: A content is spread once it weighs more than one part in so many of the collection.
 LEAST_SHARES = 256
+#: Bounds the table of contents that are spread, at about 200 bytes each. Lighter ones are
+#: sorted in one range, which Spark does on disk if it must.
+MOST_SHARES = 1 << 17
 
 
 def normalised(text: Column) -> Column:
@@ -41,18 +44,22 @@ def content_groups(
     with the most code points stays, then the smallest id; null ids come last.
     Rows repeated with the same id and text count as copies, and exactly one of
     them is kept. An empty table gives an empty result.
+
+    A content heavier than an equal share of the collection is spread over several
+    ranges; its group size and the row that stays then come from an aggregate made
+    beforehand, with the same result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     weight = F.octet_length(text) + F.lit(64)
     total = docs.agg(F.sum(weight)).first()[0] or 0
     ranges = max(1, math.ceil(total / range_bytes))
-    shares = max(ranges, LEAST_SHARES)
+    shares = min(max(ranges, LEAST_SHARES), MOST_SHARES)
 
     points = -F.char_length(text)
     order = F.struct(points.alias("points"), F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"))
     content = normalised(F.col(text_col))
-    # At most `shares` contents can weigh more than an equal share of the collection, so
-    # this table is small enough to broadcast whatever the corpus.
+    # At most `shares` contents can weigh more than an equal share of the collection, and
+    # MOST_SHARES bounds them, so this table can be broadcast whatever the corpus.
     heavy = (
         docs.select(F.sha2(content, 256).alias("digest"), F.xxhash64(content).alias("hash"),
                     weight.alias("weight"), order.alias("order"))
@@ -61,7 +68,7 @@ def content_groups(
         .where(F.col("weight") > F.lit(total / shares))
         .select("hash", F.col("digest").alias("heavy_digest"), F.col("size").alias("heavy_size"),
                 F.col("best").alias("heavy_best"),
-                F.ceil(F.col("weight") * 4 * shares / F.lit(max(total, 1))).alias("slices"))
+                F.ceil(F.col("weight") * 4 * max(ranges, LEAST_SHARES) / F.lit(max(total, 1))).alias("slices"))
     )
     keyed = docs.select(
         F.struct("*").alias("row"), F.substring(content, 1, HEAD_CHARS).alias("head"), F.xxhash64(content).alias("hash")
