@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 BUCKET_BYTES = 24 << 20
 ROW_BYTES = 16
+#: Buckets are dealt to at most so many tasks; each task still holds one at a time.
+MOST_TASKS = 50_000
 
 
 def record_size(text: Column) -> Column:
@@ -90,6 +92,7 @@ def write_shards(
         T.StructField("shard", T.IntegerType()),
         T.StructField("slot", T.LongType()),
     ])
-    out = placed.join(starts, "_bucket").groupBy("_bucket").applyInArrow(_shuffled(seed), schema)
+    tasks = min(shards * per_shard, MOST_TASKS)
+    out = placed.repartition(tasks, "_bucket").join(starts, "_bucket").groupBy("_bucket").applyInArrow(_shuffled(seed), schema)
     out.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return spark.read.schema(schema).parquet(path)
