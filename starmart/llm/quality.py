@@ -27,6 +27,7 @@ WORD_ODDS = 5.0
 PAIR_ODDS = 13.0
 FEATURES = (1 << WORD_BITS) + (1 << PAIR_BITS)
 COUNTS = ("n", "n_target", "docs", "docs_target")
+_ROWS = 1 << 16
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +60,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if row == 0:
                     owner, buckets = np.divmod(distinct(owner * FEATURES + buckets), FEATURES)
     used = np.flatnonzero(counts[2])
-    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *(pa.array(c[used]) for c in counts)], ["bucket", *COUNTS])
+    for start in range(0, len(used), _ROWS):  # small batches need less memory on both sides
+        part = used[start : start + _ROWS]
+        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *(pa.array(c[part]) for c in counts)], ["bucket", *COUNTS])
 
 
 def _surprise(count: np.ndarray, expected: np.ndarray) -> np.ndarray:
