@@ -70,7 +70,7 @@ def find_formats(text: str) -> list[tuple[str, int, int]]:
     found = [("email", *s) for s in _emails(text)]
     if _DIGIT.search(text):
         for m in _IP.finditer(text):
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 if len(p) < 99 else not p.strip("0") for p in m[0].split(".")):
+            if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
                 found.append(("ip", *m.span()))
         for m in _CARD.finditer(text):
             if len(m[0]) < 40 and 16 <= len(d := _digits(m[0])) <= 19 and _luhn(d):
@@ -227,6 +227,12 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
 
+def count_of(spans: Column, kind: str) -> Column:
+    """How many of the spans are of the kind."""
+    number = KINDS.index(kind)
+    return F.size(F.filter(spans, lambda s: s["kind"] == number)).cast("long")
+
+
 def described(spans: Column) -> Column:
     """Spans as ``kind:start:end``, comma-joined."""
     names = F.array(*map(F.lit, KINDS))

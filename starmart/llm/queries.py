@@ -38,10 +38,7 @@ def private_spans(spark: SparkSession, root: str) -> DataFrame:
     """Counts, places and digest of the personal data in every document."""
     found = private_data.find_private_data(_table(spark, root, "documents", "doc_id", "text"))
     by_format = F.filter("spans", lambda s: s["known"])
-    counts = [
-        F.size(F.filter(by_format, lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-        for i, kind in enumerate(private_data.KINDS)
-    ]
+    counts = [private_data.count_of(by_format, kind).alias(f"n_{kind}") for kind in private_data.KINDS]
     return found.select(
         F.col("id").alias("doc_id"), *counts,
         F.sha2(private_data.described(by_format), 256).alias("base_sha256"),

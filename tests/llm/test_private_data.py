@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from starmart.llm import private_data
 from starmart.llm.private_data import KINDS, described, find_candidates, find_formats, find_private_data, trusted_patterns, without_overlaps
+from starmart.llm.queries import private_spans
 from tests.llm.texts import SCHEMA
 
 
@@ -36,11 +37,28 @@ def test_formats_equal_plain_patterns(text):
     assert find_formats(text) == plain(text)
 
 
+def test_leading_zeros_do_not_change_an_address_part():
+    for zeros in (2, 97, 120, 5000):
+        address = f"{'0' * zeros}7.1.{'0' * zeros}255.9"
+        assert find_formats(f"at {address}")[0] == ("ip", 3, 3 + len(address))
+        assert all(kind != "ip" for kind, _, _ in find_formats(f"at 1.2.{'0' * zeros}256.4"))
+
+
 def test_very_long_runs_take_linear_time():
     for part in ("7", "a", "a.", "1.", "+1 ", "4-"):
         find_formats(part * 200_000)
 
 
+def test_counts_are_by_kind_whatever_the_order_in_the_text(spark, tmp_path):
+    # Addresses and numbers are made up for the test.
+    texts = ["card 4111 1111 1111 1111", "+1 (555) 010-9999 or 10.0.0.1", "a@b.example, c@d.example, 10.0.0.2", None,
+             "4111111111111111 then 4111111111111111 from 10.0.0.3 and 10.0.0.4 by x@y.example"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = private_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found] == [
+        (0, 0, 1, 0), (0, 1, 0, 1), (2, 1, 0, 0), (0, 0, 0, 0), (1, 2, 2, 0)]
+
+
 def test_contexts_reveal_unseen_identifiers(spark):
     # Numbers, names and addresses here are made up for the test.
     rng = random.Random(5)
