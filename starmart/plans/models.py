@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import nfc
 from ..operators.ranking import global_bounds, minmax_scaled
+from ..session import reuse
 from .gold import Gold, NamedFact
 
 REGRESSION_TERMS = ["want_to_play_score", "played_score", "total_reviews_score", "rating"]
@@ -122,11 +123,14 @@ SEGMENT_FEATURES = ["sales_score", "quality_score", "hype_score", "engagement_sc
 
 
 def title_features(gold: Gold | NamedFact) -> DataFrame:
-    """Per title: 0-100 scores of total sales, best rating, hype and engagement across all titles."""
-    per_title = gold.fact_with("game").groupBy("game_name").agg(
+    """Per title: 0-100 scores of total sales, best rating, hype and engagement across all titles.
+
+    Titles are kept, since models read them many times.
+    """
+    per_title = reuse(gold.fact_with("game").groupBy("game_name").agg(
         F.sum("global_sales").alias("sales"), F.max("rating").alias("quality"),
         F.max("want_to_play_score").alias("hype"), F.max("played_score").alias("engagement"),
-    )
+    ))
     raw = ["sales", "quality", "hype", "engagement"]
     bounds = global_bounds(per_title, raw)
     return per_title.select(

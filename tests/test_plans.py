@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
+from starmart.plans.mart import Mart
+from starmart.plans.models import title_features
 
 from .conftest import data_root
 
@@ -77,3 +79,8 @@ def test_reports_read_sales_once_and_shuffle_no_sales_by_dimension(spark):
     assert not any("popularity_records" in line for line in scans)  # no score is asked for
     by_genre = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning(genre" in line]
     assert by_genre and all("partial_sum" in below for below in by_genre)
+
+
+def test_title_features_are_computed_once_for_all_passes_of_a_model(spark):
+    plan = physical_plan(title_features(Mart(spark, data_root("sf0.001")).named_fact))
+    assert "FileScan" not in plan and "Exchange" not in plan
