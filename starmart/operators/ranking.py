@@ -25,6 +25,8 @@ from ..session import reuse
 
 LEAST_BUCKETS = 64
 ROWS_PER_BUCKET = 1_000_000
+#: So many whole rows a task sorts or groups in little memory.
+ROWS_PER_PART = 250_000
 
 
 def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:

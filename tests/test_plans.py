@@ -81,6 +81,14 @@ def test_reports_read_sales_once_and_shuffle_no_sales_by_dimension(spark):
     assert by_genre and all("partial_sum" in below for below in by_genre)
 
 
+@pytest.mark.parametrize("job", ["popularity_cell_conflicts"])
+def test_rows_that_hardly_combine_are_grouped_in_parts_of_bounded_size(spark, job):
+    plan = physical_plan(getattr(jobs, job)(spark, data_root("sf0.001")))
+    dealt, read = plan.rsplit("Exchange hashpartitioning", 1)
+    assert "Aggregate" in dealt and "Aggregate" not in read
+    assert "REPARTITION_BY_NUM" in read
+
+
 def test_title_features_are_computed_once_for_all_passes_of_a_model(spark):
     plan = physical_plan(title_features(Mart(spark, data_root("sf0.001")).named_fact))
     assert "FileScan" not in plan and "Exchange" not in plan
