@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.ranking import ROWS_PER_PART, bucket_count
 from ..sources.tables import SALES_COLUMNS, SALES_SCHEMA
 from .ingest import csv_good_rows_with_landing
 
@@ -55,7 +56,9 @@ class SalesHistory:
                 raise
             stored = self.spark.createDataFrame([], STORED_SCHEMA)
         values = F.struct(*SALES_COLUMNS[1:])
-        return stored.groupBy("Rank", "landed_at").agg(
+        # Hardly any rows combine, so they are sorted after the shuffle only, in parts of bounded size.
+        spread = stored.repartition(bucket_count(stored.count(), ROWS_PER_PART), "Rank")
+        return spread.groupBy("Rank", "landed_at").agg(
             F.max_by(values, F.struct("file_name", "line_no")).alias("said")
         )
 

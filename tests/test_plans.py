@@ -81,7 +81,7 @@ def test_reports_read_sales_once_and_shuffle_no_sales_by_dimension(spark):
     assert by_genre and all("partial_sum" in below for below in by_genre)
 
 
-@pytest.mark.parametrize("job", ["popularity_cell_conflicts"])
+@pytest.mark.parametrize("job", ["popularity_cell_conflicts", "sales_history"])
 def test_rows_that_hardly_combine_are_grouped_in_parts_of_bounded_size(spark, job):
     plan = physical_plan(getattr(jobs, job)(spark, data_root("sf0.001")))
     dealt, read = plan.rsplit("Exchange hashpartitioning", 1)
