@@ -171,24 +171,22 @@ def title_numbers(c: F.Column) -> F.Column:
     return F.regexp_extract_all(F.array_join(words, " "), F.lit(r"\p{N}+"), F.lit(0))
 
 
-def edit_pieces(key: F.Column) -> F.Column:
+def edit_pieces(key: F.Column, moves: tuple[int, ...] = (0,)) -> F.Column:
     """Strings of which any two keys that differ by one edit share at least one.
 
-    The shorter key is cut into four parts. An edit leaves what stands before and after
-    one of them unchanged, counted from the start and from the end, so each string is a
-    key without one part. The lengths of both keys decide the cuts; they are part of the
-    string, once for each length that the other key can have.
+    One key is cut into four parts. An edit leaves what stands before and after one of them
+    unchanged, counted from the start and from the end, so each string is a key without one
+    part. The other key may be a character shorter or longer than the one that is cut: it
+    looks up the strings for every such length, with ``moves`` of -1, 0 and 1.
     """
     size = F.length(key)
     pieces = []
-    for shorter, longer in ((size - 1, size), (size, size), (size, size + 1)):
+    for cut in (size + move for move in moves):
         for part in range(4):
-            before = F.floor(shorter * part / 4).cast("int")
-            after = (shorter - F.floor(shorter * (part + 1) / 4)).cast("int")
+            before = F.floor(cut * part / 4).cast("int")
+            after = (cut - F.floor(cut * (part + 1) / 4)).cast("int")
             pieces.append(F.concat_ws(
-                "|", shorter, longer, F.lit(part), F.substring(key, F.lit(1), before),
-                F.substring(key, size - after + 1, after),
-            ))
+                "|", cut, F.lit(part), F.substring(key, F.lit(1), before), F.substring(key, size - after + 1, after)))
     return F.array(*pieces)
 
 
@@ -216,13 +214,24 @@ def catalog_fuzzy_match(silver_sales: DataFrame, catalog: DataFrame) -> DataFram
     left, right = keyed(unmatched, "sales"), keyed(catalog_names, "catalog")
     pairs = ["sales_name", "catalog_name"]
     equal = left.join(right, F.col("sales_key") == F.col("catalog_key")).select(*pairs, F.lit("normalized").alias("match_kind"))
+
+    def hashed(names: DataFrame, side: str, moves: tuple[int, ...]) -> DataFrame:
+        numbers = F.concat_ws(" ", f"{side}_numbers")
+        pieces = F.transform(edit_pieces(F.col(f"{side}_key"), moves), lambda piece: F.xxhash64(piece, numbers))
+        return names.select(F.xxhash64(f"{side}_name").alias(f"{side}_hash"), F.explode(pieces).alias("piece"))
+
+    # Names meet by hashes, which are short; equal hashes of unequal texts are sorted out after.
+    met = (
+        hashed(left, "sales", (-1, 0, 1)).join(hashed(right, "catalog", (0,)), "piece")
+        .select("sales_hash", "catalog_hash").distinct()
+    )
     near = (
-        left.withColumn("piece", F.explode(edit_pieces(F.col("sales_key"))))
-        .join(right.withColumn("piece", F.explode(edit_pieces(F.col("catalog_key")))), "piece")
+        met.join(left.withColumn("sales_hash", F.xxhash64("sales_name")), "sales_hash")
+        .join(right.withColumn("catalog_hash", F.xxhash64("catalog_name")), "catalog_hash")
         .filter(F.col("sales_numbers") == F.col("catalog_numbers"))
         .filter(F.levenshtein("sales_key", "catalog_key", 1) == 1)
         .filter(F.greatest(F.length("sales_key"), F.length("catalog_key")) >= 5)
-        .select(*pairs, F.lit("edit").alias("match_kind")).distinct()
+        .select(*pairs, F.lit("edit").alias("match_kind"))
     )
     counts = catalog_names.withColumnRenamed("name", "catalog_name")
     return equal.unionByName(near).join(counts, "catalog_name").select(*pairs, "record_count", "match_kind")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from starmart.operators.latest import with_latest_before
 from starmart.operators.similar_text import similar_pairs
+from starmart.plans.models import catalog_fuzzy_match
 from starmart.plans.publishers import publisher_identities
 
 
@@ -65,3 +67,37 @@ def test_latest_before_equals_a_plain_search(spark):
     expected = {i: max(((u, j) for j, l, source, u in rows if source == "s" and l == k and u < t), default=(None, None))[1]
                 for i, k, kind, t in rows if kind == "p"}
     assert {r["id"]: r["last"] for r in got.collect()} == expected
+
+
+def made_up_titles(spark, seed: int):
+    rng = random.Random(seed)
+    sold, listed = set(), set()
+    for _ in range(80):
+        word = "".join(rng.choice("abé") for _ in range(rng.randint(2, 14)))
+        sold.add(word)
+        for _ in range(3):
+            at = rng.randrange(len(word) + 1)
+            listed.add(word[:at] + rng.choice(["", "x", "b"]) + word[at + rng.randint(0, 1) :])
+    listed.discard("")
+    frame = lambda names: spark.createDataFrame(list(enumerate(sorted(names), 1)), "id long, name string")
+    return sold, listed, frame(sold), frame(listed)
+
+
+def test_fuzzy_match_equals_comparing_all(spark):
+    sold, listed, sales, catalog = made_up_titles(spark, 3)
+    got = [(r.sales_name, r.catalog_name) for r in catalog_fuzzy_match(sales, catalog).collect()]
+    expected = {(a, b) for a in sold - listed for b in listed if max(len(a), len(b)) >= 5 and edit_distance(a, b) == 1}
+    assert set(got) == expected and len(got) == len(expected) > 50
+
+
+def test_fuzzy_match_shuffles_no_names_with_their_pieces(spark):
+    _, _, sales, catalog = made_up_titles(spark, 3)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        lines = catalog_fuzzy_match(sales, catalog)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    pieces = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning(piece" in line]
+    assert len(pieces) == 2
+    assert all(re.search(r"Project \[xxhash64\(\w+#\d+, 42\) AS \w+_hash#\d+L, piece#\d+L\]$", below) for below in pieces)
