@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
+from starmart.plans.layers import measurements_of, popularity_cells, popularity_wide_named
 from starmart.plans.mart import Mart
 from starmart.plans.models import title_features
 
@@ -92,3 +93,13 @@ def test_rows_that_hardly_combine_are_grouped_in_parts_of_bounded_size(spark, jo
 def test_title_features_are_computed_once_for_all_passes_of_a_model(spark):
     plan = physical_plan(title_features(Mart(spark, data_root("sf0.001")).named_fact))
     assert "FileScan" not in plan and "Exchange" not in plan
+
+
+def test_scores_that_nobody_asks_for_share_one_cell_of_a_game(spark):
+    rows = [(1, 7, 11, 1.0), (2, 7, 12, 2.0), (3, 7, 34, 3.0), (4, 8, 12, 4.0), (5, 9, 11, None), (6, 7, 11, 5.0)]
+    popularity = spark.createDataFrame(rows, "id long, game_id long, popularity_type long, value double")
+    types = spark.createDataFrame([(11, "Played"), (12, "Visits")], "id long, name string")
+    cells = popularity_cells(measurements_of(popularity, types, ["played_score"]))
+    assert cells.count() == 3
+    wide = popularity_wide_named(cells, types, ["played_score"])
+    assert sorted(map(tuple, wide.collect())) == [(7, 1.0), (8, None)]
