@@ -55,23 +55,14 @@ def _shuffled(seed: int):
     return shuffle
 
 
-def write_shards(
-    docs: DataFrame,
-    path: str,
-    shards: int,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    seed: int = 11,
-    bucket_bytes: int = BUCKET_BYTES,
+def arranged(
+    docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text", seed: int = 11, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """Write ``docs`` to ``path`` as shuffled shards and return the written table.
+    """``row`` (all input columns), ``shard`` and ``slot`` of every record, sorted within each task.
 
-    The table is partitioned by ``shard`` and has ``row`` (all input columns) and
-    ``slot``, the record's place in its shard, from 0 without gaps. Records with the
-    same id (null included) share a shard. Repeated rows each get a slot. An empty
-    table writes an empty one.
+    Records cross the network once, whatever the session's number of shuffle partitions:
+    the table of bucket starts is sent to them.
     """
-    spark = docs.sparkSession
     key = F.col(id_col)
     total = docs.agg(F.sum(record_size(F.col(text_col)))).first()[0] or 0
     per_shard = max(1, math.ceil(total / shards / bucket_bytes))
@@ -93,6 +84,30 @@ def write_shards(
         T.StructField("slot", T.LongType()),
     ])
     tasks = min(shards * per_shard, MOST_TASKS)
-    out = placed.repartition(tasks, "_bucket").join(starts, "_bucket").groupBy("_bucket").applyInArrow(_shuffled(seed), schema)
-    out.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    out = (
+        placed.repartition(tasks, "_bucket")
+        .join(F.broadcast(starts), "_bucket")  # two numbers for every bucket_bytes of the collection
+        .groupBy("_bucket").applyInArrow(_shuffled(seed), schema)
+    )
+    return out.sortWithinPartitions("shard", "slot")
+
+
+def write_shards(
+    docs: DataFrame,
+    path: str,
+    shards: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    seed: int = 11,
+    bucket_bytes: int = BUCKET_BYTES,
+) -> DataFrame:
+    """Write ``docs`` to ``path`` as shuffled shards and return the written table.
+
+    The table is partitioned by ``shard`` and has ``row`` (all input columns) and
+    ``slot``, the record's place in its shard, from 0 without gaps. Records with the
+    same id (null included) share a shard. Repeated rows each get a slot. An empty
+    table writes an empty one.
+    """
+    out = arranged(docs, shards, id_col, text_col, seed, bucket_bytes)
+    out.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(out.schema).parquet(path)

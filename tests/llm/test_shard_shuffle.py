@@ -1,6 +1,8 @@
 from collections import Counter, defaultdict
 
-from starmart.llm.shard_shuffle import write_shards
+import pytest
+
+from starmart.llm.shard_shuffle import arranged, write_shards
 from tests.llm.texts import SCHEMA, documents
 
 
@@ -27,3 +29,19 @@ def test_empty_table_and_null_ids(spark, scratch):
     docs = spark.createDataFrame([(None, None, "s", ""), (None, "a", "s", "")], SCHEMA)
     assert write_shards(docs, scratch + "/n", 5).select("shard").distinct().count() == 1
     assert write_shards(docs.limit(0), scratch + "/e", 5).count() == 0
+
+
+@pytest.mark.parametrize("partitions", ["3", "60"])
+def test_records_are_shuffled_once_whatever_the_number_of_partitions(spark, partitions):
+    changed = {"spark.sql.shuffle.partitions": partitions, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        out = arranged(spark.createDataFrame(documents(50), SCHEMA), 7)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("Exchange hashpartitioning(_bucket#") == 1
+    assert "SortMergeJoin" not in plan
