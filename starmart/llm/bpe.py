@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import Broadcast
@@ -52,6 +53,23 @@ def encoding(ranks: bytes) -> tuple[tiktoken.Encoding, list[bytes]]:
     return _encodings[key]
 
 
+def packed_ids(encoder: tiktoken.Encoding, texts: pa.Array) -> pa.Array:
+    """Ids of each text as little-endian unsigned 32-bit integers; null has none.
+
+    All go into one buffer, which returns to the system when it is freed. Worker processes
+    are used again and would keep the memory of many small ones.
+    """
+    # A token has at least one byte. Pages that are never written take no memory.
+    ids = np.empty(pc.sum(pc.binary_length(texts)).as_py() or 0, "<u4")
+    ends = np.zeros(len(texts) + 1, np.int64)
+    for i, text in enumerate(texts):
+        found = encoder.encode_ordinary(text.as_py() or "")
+        ends[i + 1] = ends[i] + len(found)
+        ids[ends[i] : ends[i + 1]] = found
+    offsets = pa.array(ends * ids.itemsize, pa.int32())  # fails if they don't fit
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets.buffers()[1], pa.py_buffer(ids[: ends[-1]])])
+
+
 def _starts(text: str, at: int) -> list[int]:
     return [at + m.start() for m in regex.finditer(PATTERN, text)]
 
@@ -69,10 +87,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def encode(texts: pa.Array) -> pa.Array:
-            encoder = encoding(ranks.value)[0]
-            return pa.array(
-                [np.array(encoder.encode_ordinary(t.as_py() or ""), "<u4").tobytes() for t in texts], pa.binary()
-            )
+            return packed_ids(encoding(ranks.value)[0], texts)
 
         return encode(text)
 

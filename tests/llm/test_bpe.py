@@ -1,5 +1,8 @@
 import base64
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import tiktoken
@@ -30,3 +33,28 @@ def test_ids_equal_one_pass_and_decode_to_the_text(spark):
 
 def test_empty_table(spark):
     assert Tokenizer(spark).encode(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_encoding_a_column_leaves_no_memory_behind():
+    measured = r"""
+import os, random, re
+import pyarrow as pa
+from starmart.llm.bpe import RANKS_FILE, encoding, packed_ids, read_ranks
+
+def held():
+    return int(re.search(r"RssAnon:\s+(\d+)", open("/proc/self/status").read())[1]) / 1024
+
+encoder = encoding(read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)))[0]
+words = random.Random(3)
+texts = pa.array([" ".join(str(words.random()) for _ in range(100)) for _ in range(8000)])
+packed_ids(encoder, texts[:100])
+before = held()
+ids = packed_ids(encoder, texts)
+size = ids.nbytes / 2**20
+del ids
+print(size, held() - before)
+"""
+    root = Path(__file__).parents[2]
+    size, left = map(float, subprocess.check_output([sys.executable, "-c", measured], text=True, cwd=root).split())
+    assert size > 20
+    assert left < size / 4
